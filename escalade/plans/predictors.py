@@ -104,6 +104,8 @@ def slow_run_predictor(
     train = labelled.where(F.col("in_training") & F.col("slow").isNotNull()).withColumn(
         "label", F.col("slow").cast("double")
     )
+    if train.select("label").distinct().count() < 2:
+        raise ValueError("the training runs need both slow and normal runs to learn from")
     model = Pipeline(stages=[
         VectorAssembler(inputCols=list(RUN_FEATURES), outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
@@ -157,6 +159,8 @@ def root_cause_classifier(
     train = labelled.where(in_training(F.col("SR_Num"), holdout)).withColumn(
         "weight", F.lit(1.0) / F.col("request_rows")
     )
+    if train.limit(1).count() == 0:
+        raise ValueError("no labelled request falls in the training part")
     indexer = StringIndexer(inputCol="root_cause", outputCol="label", handleInvalid="skip").fit(train)
     pipeline = Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+", minTokenLength=2),
