@@ -9,6 +9,7 @@ UTC, so results do not depend on the session time zone.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -62,6 +63,37 @@ def utc_timestamp(c: Column | str, fmt: str = SQL_DATETIME) -> Column:
     return F.when(_shaped(text, fmt), parsed)
 
 
+_WALL_FIELDS = {
+    "yyyy": (F.year, 4),
+    "MM": (F.month, 2),
+    "dd": (F.dayofmonth, 2),
+    "HH": (F.hour, 2),
+    "mm": (F.minute, 2),
+    "ss": (F.second, 2),
+}
+_WALL_TOKEN = re.compile(r"yyyy|MM|dd|HH|mm|ss|'[^']*'|.", re.S)
+
+
+def format_wall_clock(c: Column | str, fmt: str) -> Column:
+    """Render a wall-clock ``TIMESTAMP_NTZ`` as text with ``yyyy MM dd HH mm ss`` fields.
+
+    ``date_format`` would pass the value through the session zone, which
+    moves wall-clock times that fall in a daylight-saving gap; reading the
+    fields directly keeps the text exactly as written.
+    """
+    ts = _col(c)
+    parts = []
+    for token in _WALL_TOKEN.findall(fmt):
+        if token in _WALL_FIELDS:
+            field, width = _WALL_FIELDS[token]
+            parts.append(F.lpad(field(ts).cast("string"), width, "0"))
+        elif token.startswith("'") and len(token) > 1:
+            parts.append(F.lit(token[1:-1]))
+        else:
+            parts.append(F.lit(token))
+    return F.when(ts.isNotNull(), F.concat(*parts))
+
+
 def clean_timestamp(
     c: Column | str, in_fmt: str = SQL_DATETIME, out_fmt: str = SQL_DATETIME
 ) -> Column:
@@ -70,7 +102,7 @@ def clean_timestamp(
     Anything that does not parse, NULL included, gives NULL.  Cleaning a
     cleaned value returns it unchanged.
     """
-    return F.date_format(local_timestamp(strip_backslashes(c), in_fmt), out_fmt)
+    return format_wall_clock(local_timestamp(strip_backslashes(c), in_fmt), out_fmt)
 
 
 def cleaned_date(c: Column | str) -> Column:
@@ -103,7 +135,10 @@ def parse_compact_millis(c: Column | str) -> Column:
 
 
 def format_timestamp(c: Column | str, fmt: str) -> Column:
-    """Render a timestamp as text, e.g. ``MM-yyyy-dd HH`` or ``yyyyMMddHHmmss``."""
+    """Render an instant as text in the session zone, e.g. ``MM-yyyy-dd HH``.
+
+    For wall-clock values read from zone-less text use ``format_wall_clock``.
+    """
     return F.date_format(_col(c), fmt)
 
 

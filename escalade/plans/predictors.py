@@ -104,8 +104,8 @@ def slow_run_predictor(
     train = labelled.where(F.col("in_training") & F.col("slow").isNotNull()).withColumn(
         "label", F.col("slow").cast("double")
     )
-    if train.select("label").distinct().count() < 2:
-        raise ValueError("the training runs need both slow and normal runs to learn from")
+    if train.limit(1).count() == 0:
+        raise ValueError("no labelled run falls in the training part")
     model = Pipeline(stages=[
         VectorAssembler(inputCols=list(RUN_FEATURES), outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),

@@ -10,7 +10,7 @@ from escalade.functions.timestamps import (
     clean_timestamp,
     day_first_epoch,
     epoch_to_date,
-    format_timestamp,
+    format_wall_clock,
     local_timestamp,
     parse_compact_timestamp,
     parse_month_first_date,
@@ -171,9 +171,9 @@ def escalation_time_renderings_job(spark: SparkSession, tables_dir: str) -> Data
     ts = local_timestamp(strip_backslashes(F.col("Date_Time_of_Escalation")))
     return _escalations(spark, tables_dir).select(
         "SR_Num", "source_path",
-        format_timestamp(ts, "MM-yyyy-dd HH").alias("month_year_day"),
-        format_timestamp(ts, "yyyyMMddHHmmss").alias("compact"),
-        format_timestamp(ts, "yyyy-MM-dd HH:mm:ss").alias("readable"),
+        format_wall_clock(ts, "MM-yyyy-dd HH").alias("month_year_day"),
+        format_wall_clock(ts, "yyyyMMddHHmmss").alias("compact"),
+        format_wall_clock(ts, "yyyy-MM-dd HH:mm:ss").alias("readable"),
     )
 
 
