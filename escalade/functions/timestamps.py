@@ -63,35 +63,54 @@ def utc_timestamp(c: Column | str, fmt: str = SQL_DATETIME) -> Column:
     return F.when(_shaped(text, fmt), parsed)
 
 
-_WALL_FIELDS = {
-    "yyyy": (F.year, 4),
-    "MM": (F.month, 2),
-    "dd": (F.dayofmonth, 2),
-    "HH": (F.hour, 2),
-    "mm": (F.minute, 2),
-    "ss": (F.second, 2),
-}
-_WALL_TOKEN = re.compile(r"yyyy|MM|dd|HH|mm|ss|'[^']*'|.", re.S)
+# Field positions in canonical ``yyyy-MM-dd HH:mm:ss`` text (1-based start, width).
+_CANONICAL_FIELDS = {"yyyy": (1, 4), "MM": (6, 2), "dd": (9, 2), "HH": (12, 2), "mm": (15, 2), "ss": (18, 2)}
+_FIELD_TOKEN = re.compile(r"yyyy|MM|dd|HH|mm|ss|'[^']*'|.", re.S)
+_COMPACT_TO_CANONICAL = (r"^(\d{4})(\d{2})(\d{2})(\d{2})(\d{2})(\d{2})$", "$1-$2-$3 $4:$5:$6")
 
 
-def format_wall_clock(c: Column | str, fmt: str) -> Column:
-    """Render a wall-clock ``TIMESTAMP_NTZ`` as text with ``yyyy MM dd HH mm ss`` fields.
+def canonical_datetime(c: Column | str, fmt: str = SQL_DATETIME) -> Column:
+    """Zone-less date-time text in ``fmt`` as validated ``yyyy-MM-dd HH:mm:ss`` text.
 
-    ``date_format`` would pass the value through the session zone, which
-    moves wall-clock times that fall in a daylight-saving gap; reading the
-    fields directly keeps the text exactly as written.
+    One strict parse decides validity (a real calendar date and time);
+    the text itself is then rearranged, so no time zone is ever involved.
+    NULL when the text does not parse.
     """
-    ts = _col(c)
+    text = _col(c)
+    valid = _shaped(text, fmt) & F.try_to_timestamp(text, F.lit(fmt)).isNotNull()
+    if fmt == SQL_DATETIME:
+        canonical = text
+    elif fmt == COMPACT_SECONDS:
+        canonical = F.regexp_replace(text, *_COMPACT_TO_CANONICAL)
+    else:
+        canonical = F.date_format(F.to_timestamp_ntz(text, F.lit(fmt)), SQL_DATETIME)
+    return F.when(valid, canonical)
+
+
+def render_canonical(canonical: Column, fmt: str) -> Column:
+    """Render canonical ``yyyy-MM-dd HH:mm:ss`` text in another field pattern."""
+    if fmt == SQL_DATETIME:
+        return canonical
     parts = []
-    for token in _WALL_TOKEN.findall(fmt):
-        if token in _WALL_FIELDS:
-            field, width = _WALL_FIELDS[token]
-            parts.append(F.lpad(field(ts).cast("string"), width, "0"))
+    for token in _FIELD_TOKEN.findall(fmt):
+        if token in _CANONICAL_FIELDS:
+            start, width = _CANONICAL_FIELDS[token]
+            parts.append(F.substring(canonical, start, width))
         elif token.startswith("'") and len(token) > 1:
             parts.append(F.lit(token[1:-1]))
         else:
             parts.append(F.lit(token))
-    return F.when(ts.isNotNull(), F.concat(*parts))
+    return F.concat(*parts)
+
+
+def format_wall_clock(c: Column | str, fmt: str) -> Column:
+    """Render a wall-clock ``TIMESTAMP_NTZ`` in a ``yyyy MM dd HH mm ss`` pattern.
+
+    ``date_format`` would pass the value through the session zone, which
+    moves wall-clock times that fall in a daylight-saving gap; the value's
+    own text is rearranged instead.
+    """
+    return render_canonical(F.substring(_col(c).cast("string"), 1, 19), fmt)
 
 
 def clean_timestamp(
@@ -102,12 +121,12 @@ def clean_timestamp(
     Anything that does not parse, NULL included, gives NULL.  Cleaning a
     cleaned value returns it unchanged.
     """
-    return format_wall_clock(local_timestamp(strip_backslashes(c), in_fmt), out_fmt)
+    return render_canonical(canonical_datetime(strip_backslashes(c), in_fmt), out_fmt)
 
 
 def cleaned_date(c: Column | str) -> Column:
     """Calendar date of a cleaned ``yyyy-MM-dd HH:mm:ss`` escalation time."""
-    return F.to_date(local_timestamp(strip_backslashes(c)))
+    return F.substring(canonical_datetime(strip_backslashes(c)), 1, 10).cast("date")
 
 
 def parse_iso_timestamp(c: Column | str, literal_z: bool = False) -> Column:

@@ -59,7 +59,7 @@ def add_constant_columns(df: DataFrame, spec: str) -> DataFrame:
 
 
 def latest_per_key(
-    df: DataFrame, keys: str | Sequence[str], version: Column | str
+    df: DataFrame, keys: str | Sequence[str], version: Column | str, method: str = "window"
 ) -> DataFrame:
     """Keep every row at its key's greatest version, ties and repeated rows included.
 
@@ -73,12 +73,23 @@ def latest_per_key(
     its own top-ranked rows per key.  A key holding a large share of all
     rows therefore ships a handful of rows, not all of them, and the table
     is scanned once instead of twice as in a self-join.
+
+    ``method="join"`` computes the same rows as the classic self-join with
+    the per-key maximum, for comparison: it scans twice and shuffles every
+    row on key and version.
     """
     key_cols = _keys(keys)
     version_col = _col(version)
     cond = version_col.isNotNull()
     for k in key_cols:
         cond = cond & F.col(k).isNotNull()
+    if method == "join":
+        if not isinstance(version, str):
+            raise ValueError("method='join' needs the version as a column name")
+        best = df.where(cond).groupBy(*key_cols).agg(F.max(version).alias(version))
+        return df.where(cond).join(best, [*key_cols, version], "inner").select(*df.columns)
+    if method != "window":
+        raise ValueError(f"unknown method {method!r}")
     rank_name = "__latest_rank"
     window = Window.partitionBy(*key_cols).orderBy(version_col.desc())
     return (

@@ -10,11 +10,9 @@ from escalade.functions.timestamps import (
     clean_timestamp,
     day_first_epoch,
     epoch_to_date,
-    format_wall_clock,
-    local_timestamp,
+    render_canonical,
     parse_compact_timestamp,
     parse_month_first_date,
-    strip_backslashes,
 )
 from escalade.operators.records import (
     add_constant_columns,
@@ -168,12 +166,12 @@ def targeted_fix_epochs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def escalation_time_renderings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cleaned escalation time rendered in the three patterns exports and reports use."""
-    ts = local_timestamp(strip_backslashes(F.col("Date_Time_of_Escalation")))
+    cleaned = clean_timestamp(F.col("Date_Time_of_Escalation"))
     return _escalations(spark, tables_dir).select(
         "SR_Num", "source_path",
-        format_wall_clock(ts, "MM-yyyy-dd HH").alias("month_year_day"),
-        format_wall_clock(ts, "yyyyMMddHHmmss").alias("compact"),
-        format_wall_clock(ts, "yyyy-MM-dd HH:mm:ss").alias("readable"),
+        render_canonical(cleaned, "MM-yyyy-dd HH").alias("month_year_day"),
+        render_canonical(cleaned, "yyyyMMddHHmmss").alias("compact"),
+        render_canonical(cleaned, "yyyy-MM-dd HH:mm:ss").alias("readable"),
     )
 
 

@@ -36,17 +36,21 @@ def static_plan_pipeline(
     spark: SparkSession,
     build,
     out_path: str,
-    shuffle_partitions: int = 64,
+    shuffle_partitions: int | None = None,
     extra_conf: dict | None = None,
 ) -> DataFrame:
     """Run ``build()`` and write its result with adaptive planning off, then read it back.
 
     ``build`` returns the DataFrame to write; it is planned and executed
-    inside the scope.  The caller's settings are restored even on failure.
+    inside the scope.  ``shuffle_partitions`` fixes every shuffle's width
+    (default: the session's configured count, used as is instead of being
+    coalesced at run time).  The caller's settings are restored even on
+    failure.
     """
+    width = shuffle_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     conf = {
         "spark.sql.adaptive.enabled": "false",
-        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.shuffle.partitions": str(width),
     }
     conf.update(extra_conf or {})
     with scoped_conf(spark, conf):
@@ -59,7 +63,7 @@ def account_escalation_rollup(
     history: DataFrame,
     accounts: DataFrame,
     out_path: str,
-    shuffle_partitions: int = 64,
+    shuffle_partitions: int | None = None,
 ) -> DataFrame:
     return static_plan_pipeline(
         spark, lambda: account_rollup(history, accounts), out_path, shuffle_partitions

@@ -108,3 +108,10 @@ def test_report_matches_reference_sql(spark, tables):
     got = escalation_report_job(spark, tables, as_of="2024-07-01 00:00:00")
     assert_same_rows(got, reference_sql("escalation_report"), tables)
     assert spark.catalog.tableExists("escalations") and spark.catalog.tableExists("request_notes")
+
+
+def test_window_and_self_join_agree(spark, tables):
+    history = spark.read.parquet(f"{tables}/escalations.parquet")
+    window = latest_per_key(history, "SR_Num", "Date_Time_of_Escalation")
+    joined = latest_per_key(history, "SR_Num", "Date_Time_of_Escalation", method="join")
+    assert sorted(map(tuple, window.collect()), key=str) == sorted(map(tuple, joined.collect()), key=str)
