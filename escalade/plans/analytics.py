@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from escalade.functions.text import decimal_number
 from escalade.functions.timestamps import cleaned_date, hours_between, strip_backslashes, utc_timestamp
+from escalade.operators.hierarchy import resolve_roots
 from escalade.operators.records import latest_per_key
+from escalade.operators.skew import salted_join
 from escalade.session import read_table
 
 # Business span of the exports.
@@ -147,3 +149,39 @@ def account_day_grid(
 
 def account_day_grid_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return account_day_grid(_escalations(spark, tables_dir), read_table(spark, tables_dir, "accounts"))
+
+
+def account_tree_rollup(history: DataFrame, accounts: DataFrame, buckets: int = 10) -> DataFrame:
+    """Escalations and distinct requests per top-level account, children rolled up.
+
+    Export rows are matched to account rows on the exact name (a name
+    registered twice counts under each of its accounts) and each account
+    is resolved to the root of its parent chain; accounts on a cycle have
+    no root and are left out.  Rows are pre-aggregated per (name, request)
+    before the salted join, so a global account with a third of all
+    requests spreads over ``buckets`` join tasks.
+    """
+    roots = resolve_roots(accounts.select("account_id", "parent_account_id"))
+    names = accounts.select("account_id", "account_name").join(roots, "account_id", "inner").where(
+        F.col("root_account_id").isNotNull()
+    )
+    per_request = (
+        history.where(F.col("Account").isNotNull())
+        .groupBy("Account", "SR_Num")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    matched = salted_join(per_request, names, [("Account", "account_name")], buckets=buckets, how="inner")
+    root_names = accounts.select(F.col("account_id").alias("root_account_id"),
+                                 F.col("account_name").alias("root_account_name"))
+    totals = matched.groupBy("root_account_id").agg(
+        F.countDistinct("account_id").alias("accounts"),
+        F.sum("rows").cast("bigint").alias("escalations"),
+        F.countDistinct("SR_Num").alias("requests"),
+    )
+    return totals.join(root_names, "root_account_id", "left").select(
+        "root_account_id", "root_account_name", "accounts", "escalations", "requests"
+    )
+
+
+def account_tree_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return account_tree_rollup(_escalations(spark, tables_dir), read_table(spark, tables_dir, "accounts"))

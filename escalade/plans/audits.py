@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from escalade.functions.timestamps import (
     DAY_FIRST,
+    cleaned_date,
     parse_compact_timestamp,
     parse_date,
     parse_month_first_date,
@@ -126,3 +127,26 @@ def app_start_times_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     apps = read_table(spark, tables_dir, "spark_event_lines").select("app_id").distinct()
     stamp = F.regexp_extract(F.col("app_id"), r"app-([^-]*)", 1)
     return apps.select("app_id", parse_compact_timestamp(stamp).alias("started_at"))
+
+
+def late_export_rows(history: DataFrame, grace_days: int = 1) -> DataFrame:
+    """Per export day: rows, rows with a readable escalation date, rows exported late, longest lag.
+
+    A row is late when its export day is more than ``grace_days`` after
+    the date of its cleaned escalation time: re-exports and backfills that
+    a daily report would otherwise attribute to the wrong day.
+    """
+    day = export_day(F.col("source_path"))
+    escalated = cleaned_date(F.col("Date_Time_of_Escalation"))
+    lag = F.datediff(day, escalated)
+    rows = history.select(export_day_text(F.col("source_path")).alias("export_day"), lag.alias("lag"))
+    return rows.groupBy("export_day").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count("lag").alias("dated_rows"),
+        F.count_if(F.col("lag") > F.lit(grace_days)).alias("late_rows"),
+        F.max("lag").alias("max_lag_days"),
+    )
+
+
+def late_export_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return late_export_rows(_escalations(spark, tables_dir))
