@@ -18,8 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from escalade.operators.skew import fits_broadcast
-
 SIGNAL_COLUMNS = ("pipeline", "run_id", "seq", "kind", "subject", "value", "detail")
 
 _NUM = r"([0-9]+(?:\.[0-9]+)?)"
@@ -67,18 +65,20 @@ def text_log_signals(lines: DataFrame, patterns: Mapping[str, tuple] | None = No
     """Signals from ``pipeline, run_id, seq, line`` rows (one per matching line).
 
     Rows equal in ``run_id`` and ``seq`` are one shipped line and count once.
+    Lines are parsed where they are read and only the few signal lines are
+    deduplicated, so the noise never crosses a shuffle.
     """
     specs = dict(patterns or TEXT_PATTERNS)
     body = F.regexp_extract(F.col("line"), _LINE, 2)
     parsed = (
-        lines.dropDuplicates(["run_id", "seq"])
-        .select("pipeline", "run_id", "seq", F.when(F.col("line").rlike(_LINE), body).alias("__body"))
+        lines.select("pipeline", "run_id", "seq", F.when(F.col("line").rlike(_LINE), body).alias("__body"))
         .where(F.col("__body").isNotNull())
     )
     signal = F.coalesce(*[_signal(kind, spec) for kind, spec in specs.items()])
     return (
         parsed.select("pipeline", "run_id", "seq", signal.alias("__s"))
         .where(F.col("__s").isNotNull())
+        .dropDuplicates(["run_id", "seq"])
         .select("pipeline", "run_id", "seq", "__s.kind", "__s.subject", "__s.value", "__s.detail")
     )
 
@@ -101,10 +101,6 @@ EVENT_SCHEMA = StructType([
     _field("Spark Properties", StructType([_field("spark.driver.memory", StringType())])),
 ])
 
-# Largest per-application table joined back by broadcast, in rows.
-MAX_BROADCAST_APPS = 1_000_000
-
-
 def memory_bytes(text: Column) -> Column:
     """Bytes of a JVM memory setting such as ``6g`` or ``512m``; NULL for other forms."""
     m = F.regexp_extract(text, r"^([0-9]+(?:\.[0-9]+)?)([gGmM])[bB]?$", 1)
@@ -128,9 +124,12 @@ def event_log_signals(events: DataFrame) -> DataFrame:
 
     Lines that are not JSON objects (such as the cut last line of a crashed
     application) are skipped.  ``pipeline`` is the application name,
-    ``run_id`` the application id and ``seq`` the line number.
+    ``run_id`` the application id and ``seq`` the line number.  Repeated
+    lines are dropped after parsing, among the few signal events only;
+    the per-application facts are maxima and minima, which repeats cannot
+    change.
     """
-    parsed = events.dropDuplicates(["app_id", "line_no"]).select(
+    parsed = events.select(
         "app_id", "line_no", F.from_json(F.col("event"), EVENT_SCHEMA).alias("e")
     ).where(F.col("e.Event").isNotNull())
     ev = F.col("e.Event")
@@ -167,9 +166,14 @@ def event_log_signals(events: DataFrame) -> DataFrame:
         .when(ev == "SparkListenerApplicationEnd",
               sig("runtime", F.lit("run"), F.col("e.Timestamp").cast("double"), none_s))
     )
-    raw = parsed.select("app_id", "line_no", signal.alias("s")).where(F.col("s").isNotNull())
-    app_side = F.broadcast(apps) if fits_broadcast(apps, MAX_BROADCAST_APPS) else apps
-    joined = raw.join(app_side, "app_id", "left")
+    raw = (
+        parsed.select("app_id", "line_no", signal.alias("s"))
+        .where(F.col("s").isNotNull())
+        .dropDuplicates(["app_id", "line_no"])
+    )
+    # One row per application: adaptive planning broadcasts it when its
+    # measured size is under the broadcast threshold, else it is shuffled.
+    joined = raw.join(apps, "app_id", "left")
     value = (
         F.when(F.col("s.__needs_mem"), F.lit(100.0) * F.col("s.value") / F.col("__mem"))
         .when(F.col("s.__needs_start"), (F.col("s.value") - F.col("__start")) / F.lit(60000.0))

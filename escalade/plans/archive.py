@@ -15,15 +15,14 @@ from escalade.sources.tables import table_write
 def escalation_archive_write(history: DataFrame, path: str) -> DataFrame:
     """Write every row partitioned by ``export_day``, replacing any earlier run, and read it back.
 
-    Rows are range-partitioned on the day and a row hash before the write,
-    so each task writes few day folders and a large day is split over
-    several tasks instead of one.
+    A rebalance on the day before the write gives each task few day
+    folders; adaptive planning splits a large day over several tasks and
+    merges small ones, so files stay near the advisory partition size.
     """
     rows = history.select(*ESCALATION_COLUMNS).withColumn(
         "export_day", export_day_text(F.col("source_path"))
     )
-    spread = rows.repartitionByRange(F.col("export_day"), F.xxhash64(*[F.col(c) for c in ESCALATION_COLUMNS]))
-    table_write(spread, path, mode="overwrite", partition_by=["export_day"])
+    table_write(rows.hint("rebalance", "export_day"), path, mode="overwrite", partition_by=["export_day"])
     schema = StructType(
         [StructField(c, StringType(), True) for c in ESCALATION_COLUMNS]
         + [StructField("export_day", StringType(), True)]

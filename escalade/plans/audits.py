@@ -24,16 +24,29 @@ def _escalations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "escalations")
 
 
+def row_digest(columns) -> F.Column:
+    """SHA-256 of a row's canonical JSON text: equal exactly when the rows are equal.
+
+    Field names are written with their values, so NULL, empty text and
+    shifted values never encode alike; a collision of the 256-bit digest
+    is not a practical concern.
+    """
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256)
+
+
 def duplicate_export_rows(history: DataFrame) -> DataFrame:
     """Rows, distinct rows (over all 48 columns, NULL equal to NULL) and repeats per export day.
 
-    Grouping on the full row is exact (a row hash could collide at scale);
-    map-side partial counts collapse repeated rows before the shuffle.
+    Rows are compared by a 256-bit content digest, so only the export day
+    and 32 bytes per row cross the shuffle instead of rows with descriptions
+    thousands of words long; map-side partial counts collapse repeats first.
     """
     per_row = (
-        history.select(*ESCALATION_COLUMNS)
-        .withColumn("export_day", export_day_text(F.col("source_path")))
-        .groupBy("export_day", *ESCALATION_COLUMNS)
+        history.select(
+            export_day_text(F.col("source_path")).alias("export_day"),
+            row_digest(ESCALATION_COLUMNS).alias("__digest"),
+        )
+        .groupBy("export_day", "__digest")
         .agg(F.count(F.lit(1)).alias("__copies"))
     )
     return (

@@ -65,7 +65,7 @@ def run_outcomes(lines: DataFrame, slow_minutes: float = 60.0) -> DataFrame:
 
 def early_run_features(lines: DataFrame, early_lines: int = 100) -> DataFrame:
     """Features of each run's first ``early_lines`` log lines (by line number)."""
-    early = lines.dropDuplicates(["run_id", "seq"]).where(F.col("seq") <= F.lit(early_lines))
+    early = lines.where(F.col("seq") <= F.lit(early_lines)).dropDuplicates(["run_id", "seq"])
     level = F.regexp_extract(F.col("line"), r"^(?:\d{2}/\d{2}/\d{2} \d{2}:\d{2}:\d{2} )?([A-Z]+) ", 1)
     counts = early.groupBy("pipeline", "run_id").agg(
         F.count(F.lit(1)).cast("double").alias("early_lines"),

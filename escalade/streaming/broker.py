@@ -131,12 +131,16 @@ def event_time_text(records: DataFrame) -> DataFrame:
 def late_message_audit(records: DataFrame, lateness: str = "1 hour") -> DataFrame:
     """Per UTC broker day: distinct records, dated good records, late ones and their share.
 
-    Redeliveries (equal topic, partition, offset) count once.  A dated
-    record is late when its broker time exceeds its event time by more
-    than ``lateness``.
+    Redeliveries (equal topic, partition, offset) count once; they are
+    dropped after decoding, so only ids and two times cross the shuffle.
+    A dated record is late when its broker time exceeds its event time by
+    more than ``lateness``.
     """
-    distinct = records.dropDuplicates(list(RECORD_ID))
-    events = decode_ticket_events(distinct, keep_bad=True)
+    events = (
+        decode_ticket_events(records, keep_bad=True)
+        .select(*RECORD_ID, "broker_time", "event_time", "is_good")
+        .dropDuplicates(list(RECORD_ID))
+    )
     day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("broker_time")) / F.lit(86400)).cast("int"))
     dated = F.col("is_good") & F.col("event_time").isNotNull()
     late = dated & (F.col("broker_time") > F.col("event_time") + F.expr(f"INTERVAL {lateness}"))

@@ -93,14 +93,36 @@ def run_to_end(
     return query
 
 
-def distinct_records(records: DataFrame) -> DataFrame:
-    """Drop redelivered records; the set of seen record ids is kept in state."""
-    return records.dropDuplicates(list(RECORD_ID))
+def distinct_records(records: DataFrame, redelivery_window: str | None = None) -> DataFrame:
+    """Drop redelivered records; the ids seen so far are kept in state.
 
+    Without a window every id is remembered (exact for any delay, state
+    grows with the stream).  With ``redelivery_window`` (for example
+    ``"2 days"``) an id is forgotten once the broker time has moved that
+    far past it, which bounds state when redeliveries are known to be prompt.
+    """
+    ids = list(RECORD_ID)
+    if redelivery_window is None:
+        return records.dropDuplicates(ids)
+    return records.withWatermark("timestamp", redelivery_window).dropDuplicatesWithinWatermark(ids)
+
+
+def request_activity(records: DataFrame, redelivery_window: str | None = None) -> DataFrame:
+    """Running per-request totals over distinct good records with a request key.
 
-def request_activity(records: DataFrame) -> DataFrame:
-    """Running per-request totals over distinct good records with a request key."""
-    events = decode_ticket_events(distinct_records(records)).where(F.col("sr_num").isNotNull())
+    Records are decoded first and deduplicated on their ids with only the
+    decoded fields the totals need, so raw payloads never reach the shuffle.
+    """
+    decoded = decode_ticket_events(records).select(
+        *RECORD_ID, "broker_time", "sr_num", "type", "minutes", "event_time"
+    )
+    if redelivery_window is None:
+        events = decoded.dropDuplicates(list(RECORD_ID))
+    else:
+        events = decoded.withWatermark("broker_time", redelivery_window).dropDuplicatesWithinWatermark(
+            list(RECORD_ID)
+        )
+    events = events.where(F.col("sr_num").isNotNull())
     return events.groupBy("sr_num").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if(F.col("type") == "escalation").alias("escalations"),

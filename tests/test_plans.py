@@ -61,3 +61,17 @@ def test_scoped_conf_unsets_what_was_unset(spark):
     with scoped_conf(spark, {key: "1"}):
         assert spark.conf.get(key) == "1"
     assert spark.conf.get(key, None) is None
+
+
+def test_archive_round_trip_and_rerun(spark, tables, scratch):
+    from escalade.plans.archive import escalation_archive_write
+    from escalade.schema import ESCALATION_COLUMNS
+    from tests.helpers import multiset
+
+    history = spark.read.parquet(f"{tables}/escalations.parquet")
+    escalation_archive_write(history, f"{scratch}/archive")
+    back = escalation_archive_write(history, f"{scratch}/archive")
+    assert back.columns == [*ESCALATION_COLUMNS, "export_day"]
+    assert multiset(back.drop("export_day").collect()) == multiset(history.collect())
+    days = {r.export_day for r in back.select("export_day").distinct().collect()}
+    assert all(len(d) == 8 and d.isdigit() for d in days)
