@@ -15,7 +15,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from escalade.session import scoped_conf
 from escalade.streaming.broker import RECORD_ID, decode_ticket_events, quarantine
@@ -30,6 +32,23 @@ STATE_CONF = {
 _BATCH = "batch_id"
 
 
+def _batches(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame | None:
+    """All batch folders of a table, or None when no batch has been written yet."""
+    reader = spark.read.option("basePath", path)
+    try:
+        return reader.parquet(f"{path}/{_BATCH}=*")
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return None
+        raise
+
+
+def _empty(spark: SparkSession, schema: StructType | None) -> DataFrame:
+    if schema is None:
+        raise ValueError("the table has no batches yet and no schema was given")
+    return spark.createDataFrame([], schema)
+
+
 class KeyedTable:
     """A Parquet table of per-batch folders read as one row per key (latest batch wins)."""
 
@@ -40,8 +59,11 @@ class KeyedTable:
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.path}/{_BATCH}={batch_id}")
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        raw = spark.read.option("basePath", self.path).parquet(f"{self.path}/{_BATCH}=*")
+    def read(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
+        """The current row of every key; an empty table with ``schema`` before the first batch."""
+        raw = _batches(spark, self.path, schema)
+        if raw is None:
+            return _empty(spark, schema)
         cols = [c for c in raw.columns if c != _BATCH]
         value_cols = [c for c in cols if c not in self.keys]
         latest = raw.groupBy(*self.keys).agg(
@@ -59,12 +81,10 @@ class AppendTable:
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.path}/{_BATCH}={batch_id}")
 
-    def read(self, spark: SparkSession, schema=None) -> DataFrame:
-        reader = spark.read.option("basePath", self.path)
-        if schema is not None:
-            reader = reader.schema(schema)
-        df = reader.parquet(f"{self.path}/{_BATCH}=*")
-        return df.drop(_BATCH)
+    def read(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
+        """All rows of all batches; an empty table with ``schema`` before the first batch."""
+        raw = _batches(spark, self.path, schema)
+        return _empty(spark, schema) if raw is None else raw.drop(_BATCH)
 
 
 def run_to_end(
@@ -139,8 +159,9 @@ ACTIVITY_COLUMNS = ("sr_num", "messages", "escalations", "minutes_logged", "firs
 def run_request_activity(records: DataFrame, checkpoint: str, table_path: str) -> DataFrame:
     """Run the activity stream to the end of its input and return the keyed table."""
     table = KeyedTable(table_path, ["sr_num"])
-    run_to_end(request_activity(records), checkpoint, table.write_batch)
-    return table.read(records.sparkSession).select(*ACTIVITY_COLUMNS)
+    stream = request_activity(records)
+    run_to_end(stream, checkpoint, table.write_batch)
+    return table.read(records.sparkSession, stream.schema).select(*ACTIVITY_COLUMNS)
 
 
 def _recency(prefix_cond=None):
@@ -169,8 +190,9 @@ def latest_request_state(records: DataFrame) -> DataFrame:
 
 def run_latest_request_state(records: DataFrame, checkpoint: str, table_path: str) -> DataFrame:
     table = KeyedTable(table_path, ["sr_num"])
-    run_to_end(latest_request_state(records), checkpoint, table.write_batch)
-    return table.read(records.sparkSession).select(*LATEST_COLUMNS)
+    stream = latest_request_state(records)
+    run_to_end(stream, checkpoint, table.write_batch)
+    return table.read(records.sparkSession, stream.schema).select(*LATEST_COLUMNS)
 
 
 def run_dedup(records: DataFrame, checkpoint: str, table_path: str) -> DataFrame:
@@ -189,7 +211,7 @@ def run_decode(records: DataFrame, checkpoint: str, good_path: str, bad_path: st
         bad.write_batch(quarantine(batch), batch_id)
 
     run_to_end(records, checkpoint, on_batch, output_mode="append", stateful=False)
-    return good.read(records.sparkSession)
+    return good.read(records.sparkSession, decode_ticket_events(records).schema)
 
 
 def request_status_and_group(records: DataFrame) -> DataFrame:
@@ -225,5 +247,9 @@ def run_group_backlog(records: DataFrame, checkpoint: str, state_path: str, resu
         per_request.write_batch(batch, batch_id)
         group_backlog(per_request.read(spark)).write.mode("overwrite").parquet(result)
 
-    run_to_end(request_status_and_group(records), checkpoint, on_batch)
-    return spark.read.parquet(result).select("group", "open_requests", "requests")
+    stream = request_status_and_group(records)
+    run_to_end(stream, checkpoint, on_batch)
+    try:
+        return spark.read.parquet(result).select("group", "open_requests", "requests")
+    except AnalysisException:
+        return group_backlog(_empty(spark, stream.schema))

@@ -159,3 +159,27 @@ def test_pinned_join_uses_strategy(spark, strategy, node):
     plan = joined._jdf.queryExecution().executedPlan().toString()
     assert node in plan
     assert joined.count() == 2000
+
+
+def test_salt_jobs_laws_on_tables(spark, data_root):
+    from escalade.plans.skew_jobs import random_salt_job, salt_assignment_job
+
+    tables = f"{data_root}/sf0.1"
+    hot = [r.salt for r in salt_assignment_job(spark, tables).where(F.col("SR_Num") == "1-1950000017").collect()]
+    counts = collections.Counter(hot)
+    assert len(hot) >= 1000 and set(counts) == set(range(10)) and max(counts.values()) <= 0.2 * len(hot)
+    rand = collections.Counter(r.salt for r in random_salt_job(spark, tables).collect())
+    n = sum(rand.values())
+    assert n >= 10000 and set(rand) == set(range(19))
+    assert all(0.8 / 19 <= c / n <= 1.2 / 19 for c in rand.values())
+
+
+def test_partition_skew_job_matches_brute_force(spark, tables):
+    from escalade.plans.skew_jobs import partition_skew_job
+
+    keys = [r.SR_Num for r in spark.read.parquet(f"{tables}/escalations.parquet").select("SR_Num").collect()]
+    expected = collections.Counter(
+        (42 if k is None else _murmur3_x86_32(k.encode("utf-8"))) % 200 for k in keys
+    )
+    got = {r.partition: r.rows for r in partition_skew_job(spark, tables).collect()}
+    assert got == dict(expected)

@@ -91,3 +91,10 @@ def test_stream_sql_job_from_json_spec(spark, tables, scratch):
     got = {r.type: r.n for r in jobs.stream_sql_job(spark, json.dumps(spec), f"{scratch}/ck", f"{scratch}/t").collect()}
     expected = {r.type: r["count"] for r in decode_ticket_events(records(spark, tables)).groupBy("type").count().collect()}
     assert got == expected
+
+
+def test_empty_stream_gives_empty_tables(spark, scratch):
+    os.makedirs(f"{scratch}/source")
+    source = file_source(spark, f"{scratch}/source")
+    got = run_request_activity(source, f"{scratch}/ck", f"{scratch}/t")
+    assert got.count() == 0 and "messages" in got.columns
