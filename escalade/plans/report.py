@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from escalade.functions.timestamps import audit_timestamp, clean_timestamp, parse_month_first_date
 from escalade.operators.records import fill_defaults, latest_per_key, left_enrich, recode_status
-from escalade.schema import CLEANED_TIME_COLUMNS, NOTE_DEFAULTS, REPORT_COLUMNS
+from escalade.schema import CLEANED_TIME_COLUMNS, ESCALATION_SCHEMA, NOTE_DEFAULTS, REPORT_COLUMNS
 from escalade.session import read_table
 from escalade.sources.avro import avro_scan_dated
 from escalade.sources.catalog import temp_view
@@ -94,7 +94,7 @@ def daily_export_report(
     Only that day's folder is listed, and only files whose names end with
     ``suffix`` are read.
     """
-    history = avro_scan_dated(spark, export_root, day, suffix)
+    history = avro_scan_dated(spark, export_root, day, suffix, empty_schema=ESCALATION_SCHEMA)
     return escalation_report(history, notes, as_of=as_of)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql.types import StringType, StructField, StructType
+
 # The 48 columns of an escalation export row, in export order.
 ESCALATION_COLUMNS = (
     "SR_Num", "Service_Ticket", "Summary", "SR_Details", "Account", "Child_Account",
@@ -16,6 +18,9 @@ ESCALATION_COLUMNS = (
     "Status", "SR_Created_Date", "Date_Time_of_Escalation", "source_path",
 )
 
+# An export row as text columns, for reading a day that has no files.
+ESCALATION_SCHEMA = StructType([StructField(c, StringType(), True) for c in ESCALATION_COLUMNS])
+
 # Export time columns the report cleans to uniform yyyy-MM-dd HH:mm:ss text.
 CLEANED_TIME_COLUMNS = (
     "Closed", "SAM_Approved_Date", "Last_Activity_Date", "Customer_Closed_Date",

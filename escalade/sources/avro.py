@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -78,9 +79,20 @@ def avro_scan_dated(
     suffix: str,
     folder: str = "support.escalation_report",
     schema: StructType | str | None = None,
+    empty_schema: StructType | None = None,
 ) -> DataFrame:
-    """Read one day's export files of one suffix; only those files are listed and read."""
-    return avro_scan(spark, dated_export_glob(root, folder, day, suffix), schema=schema)
+    """Read one day's export files of one suffix; only those files are listed and read.
+
+    A day without such files gives an empty table of ``empty_schema`` when
+    one is given (a missing export is then a day without rows), and an
+    error otherwise.
+    """
+    try:
+        return avro_scan(spark, dated_export_glob(root, folder, day, suffix), schema=schema)
+    except AnalysisException as exc:
+        if empty_schema is not None and "PATH_NOT_FOUND" in str(exc):
+            return spark.createDataFrame([], empty_schema)
+        raise
 
 
 def avro_write(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

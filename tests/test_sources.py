@@ -79,3 +79,12 @@ def test_documents_with_missing_fields(spark, tables, scratch):
     assert back.schema == NOTES_SCHEMA
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, notes.collect()), key=str)
     assert "null" not in sample
+
+
+def test_day_without_files_is_empty(spark, scratch):
+    from escalade.schema import ESCALATION_SCHEMA
+
+    empty = avro_scan_dated(spark, scratch, "20240315", "_XFR", empty_schema=ESCALATION_SCHEMA)
+    assert empty.count() == 0 and empty.schema == ESCALATION_SCHEMA
+    with pytest.raises(Exception):
+        avro_scan_dated(spark, scratch, "20240315", "_XFR").count()
