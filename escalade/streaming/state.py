@@ -113,6 +113,45 @@ def run_to_end(
     return query
 
 
+def keyed_aggregate_stream(
+    stream: DataFrame, keys: Sequence[str], aggs: Sequence, checkpoint: str, table_path: str
+) -> DataFrame:
+    """Keep running aggregates per key in state and upsert them into a keyed table.
+
+    Works for any number of keys: state lives in RocksDB on the executors,
+    and each micro-batch writes only the keys it changed.
+    """
+    result = stream.groupBy(*keys).agg(*aggs)
+    table = KeyedTable(table_path, keys)
+    run_to_end(result, checkpoint, table.write_batch)
+    return table.read(stream.sparkSession, result.schema)
+
+
+def latest_per_key_stream(
+    stream: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    values: Sequence[str],
+    checkpoint: str,
+    table_path: str,
+) -> DataFrame:
+    """Keep each key's current record: the greatest ``order`` tuple, one row per key.
+
+    The streaming form of latest rows; rows with a NULL in the first
+    ``order`` column are ignored.  Arrival order does not matter, and a
+    repeated record cannot change a maximum.
+    """
+    current = (
+        stream.where(F.col(order[0]).isNotNull())
+        .groupBy(*keys)
+        .agg(F.max_by(F.struct(*[F.col(c) for c in values]), F.struct(*[F.col(c) for c in order])).alias("__r"))
+        .select(*keys, *[F.col(f"__r.{c}").alias(c) for c in values])
+    )
+    table = KeyedTable(table_path, keys)
+    run_to_end(current, checkpoint, table.write_batch)
+    return table.read(stream.sparkSession, current.schema)
+
+
 def distinct_records(records: DataFrame, redelivery_window: str | None = None) -> DataFrame:
     """Drop redelivered records; the ids seen so far are kept in state.
 

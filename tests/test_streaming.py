@@ -98,3 +98,18 @@ def test_empty_stream_gives_empty_tables(spark, scratch):
     source = file_source(spark, f"{scratch}/source")
     got = run_request_activity(source, f"{scratch}/ck", f"{scratch}/t")
     assert got.count() == 0 and "messages" in got.columns
+
+
+def test_generic_keyed_streams(spark, tables, scratch):
+    from escalade.streaming.state import keyed_aggregate_stream, latest_per_key_stream
+
+    records(spark, tables).write.parquet(f"{scratch}/source")
+    events = decode_ticket_events(file_source(spark, f"{scratch}/source"))
+    counts = keyed_aggregate_stream(events, ["type"], [F.count(F.lit(1)).alias("n")], f"{scratch}/ck1", f"{scratch}/t1")
+    batch = decode_ticket_events(records(spark, tables))
+    assert {r.type: r.n for r in counts.collect()} == {r.type: r["count"] for r in batch.groupBy("type").count().collect()}
+    latest = latest_per_key_stream(events.where(F.col("sr_num").isNotNull()), ["sr_num"],
+                                   ["event_time", "offset", "partition", "topic"], ["type", "event_time"],
+                                   f"{scratch}/ck2", f"{scratch}/t2")
+    assert_same_rows(latest.select("sr_num", "event_time", "type"),
+                     "SELECT sr_num, event_time, type FROM (" + reference_sql("stream_latest_request_state") + ")", tables)
