@@ -24,7 +24,7 @@ def test_heavy_hitters_guarantee(spark):
     assert all(abs(got[k] - true[k]) <= eps * n for k in got)
 
 
-def test_approx_hot_requests_contract(spark, tables):
+def test_approx_hot_requests_guarantee(spark, tables):
     esc = spark.read.parquet(f"{tables}/escalations.parquet").where(F.col("SR_Num").isNotNull())
     n = esc.count()
     true = {r.SR_Num: r["count"] for r in esc.groupBy("SR_Num").count().collect()}
