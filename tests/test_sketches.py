@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import collections
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from escalade.operators.sketches import heavy_hitters
@@ -61,3 +63,17 @@ def test_quantiles_rank_error(spark, tables):
             assert v in vals
             assert below <= q * len(vals) + 0.01 * len(vals)
             assert at_or_below >= q * len(vals) - 0.01 * len(vals)
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(st.integers(min_value=0, max_value=400), min_size=50, max_size=3000),
+       st.integers(min_value=1, max_value=8))
+def test_heavy_hitters_property(spark, values, parts):
+    keys = [f"k{v % 37}" if v % 3 else f"k{v}" for v in values]
+    df = spark.createDataFrame([(k,) for k in keys], "k string").repartition(parts)
+    phi, eps = 0.05, 0.01
+    got = {r.k: r.est_rows for r in heavy_hitters(df, "k", phi, eps).collect()}
+    true = collections.Counter(keys)
+    n = len(keys)
+    assert {k for k, c in true.items() if c >= phi * n} <= set(got)
+    assert all(true[k] >= (phi - eps) * n and abs(got[k] - true[k]) <= eps * n for k in got)

@@ -113,3 +113,14 @@ def test_generic_keyed_streams(spark, tables, scratch):
                                    f"{scratch}/ck2", f"{scratch}/t2")
     assert_same_rows(latest.select("sr_num", "event_time", "type"),
                      "SELECT sr_num, event_time, type FROM (" + reference_sql("stream_latest_request_state") + ")", tables)
+
+
+def test_many_micro_batches_with_redeliveries_across_them(spark, tables, scratch):
+    recs = records(spark, tables)
+    # Copies of one record land in different files, so they meet in different micro-batches.
+    recs.repartition(5).write.parquet(f"{scratch}/source")
+    source = file_source(spark, f"{scratch}/source", max_files_per_trigger=1)
+    got = run_request_activity(source, f"{scratch}/ck", f"{scratch}/table")
+    batches = [n for n in os.listdir(f"{scratch}/table") if n.startswith("batch_id=")]
+    assert len(batches) >= 4
+    assert_same_rows(got, reference_sql("stream_request_activity"), tables)
