@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from escalade.functions.timestamps import parse_month_first_date
+from escalade.operators.skew import hot_key_salted_join, hot_key_values
 
 
 def _col(c: Column | str) -> Column:
@@ -59,7 +60,11 @@ def add_constant_columns(df: DataFrame, spec: str) -> DataFrame:
 
 
 def latest_per_key(
-    df: DataFrame, keys: str | Sequence[str], version: Column | str, method: str = "window"
+    df: DataFrame,
+    keys: str | Sequence[str],
+    version: Column | str,
+    method: str = "auto",
+    hot_share: float = 0.01,
 ) -> DataFrame:
     """Keep every row at its key's greatest version, ties and repeated rows included.
 
@@ -68,33 +73,47 @@ def latest_per_key(
     compared as given: raw text compares as text, so malformed text that
     sorts highest wins.
 
-    Plan: ``rank() == 1`` over a window lets Spark insert a partial
-    window-group limit before the shuffle, so every map task forwards only
-    its own top-ranked rows per key.  A key holding a large share of all
-    rows therefore ships a handful of rows, not all of them, and the table
-    is scanned once instead of twice as in a self-join.
+    ``method="window"``: ``rank() == 1`` over a window lets Spark insert a
+    partial window-group limit before the shuffle, so every map task
+    forwards only its own top-ranked rows per key.  A key holding a large
+    share of all rows, spread over many versions, therefore ships a handful
+    of rows, and the table is scanned once.
+
+    ``method="join"``: the per-key maximum is joined back on key and
+    version, salting the (key, version) groups that hold at least
+    ``hot_share`` of the rows.  This is the plan for a group of tied or
+    repeated latest rows so large that one window task would hold it.
 
-    ``method="join"`` computes the same rows as the classic self-join with
-    the per-key maximum, for comparison: it scans twice and shuffles every
-    row on key and version.
+    ``method="auto"`` (default) counts rows per (key, version) first, a
+    narrow pre-aggregated pass, and takes the join plan only when such a
+    hot group exists.
     """
     key_cols = _keys(keys)
     version_col = _col(version)
     cond = version_col.isNotNull()
     for k in key_cols:
         cond = cond & F.col(k).isNotNull()
-    if method == "join":
-        if not isinstance(version, str):
-            raise ValueError("method='join' needs the version as a column name")
-        best = df.where(cond).groupBy(*key_cols).agg(F.max(version).alias(version))
-        return df.where(cond).join(best, [*key_cols, version], "inner").select(*df.columns)
-    if method != "window":
+    rows = df.where(cond)
+    if method not in ("auto", "window", "join"):
         raise ValueError(f"unknown method {method!r}")
+    hot: list[tuple] = []
+    if method != "window":
+        if not isinstance(version, str):
+            if method == "join":
+                raise ValueError("method='join' needs the version as a column name")
+            method = "window"
+        else:
+            hot = hot_key_values(rows.select(*key_cols, version), [*key_cols, version], hot_share)
+            if method == "auto":
+                method = "join" if hot else "window"
+    if method == "join":
+        best = rows.groupBy(*key_cols).agg(F.max(version).alias(version))
+        joined = hot_key_salted_join(rows, best, [*key_cols, version], how="inner", hot=hot)
+        return joined.select(*df.columns)
     rank_name = "__latest_rank"
     window = Window.partitionBy(*key_cols).orderBy(version_col.desc())
     return (
-        df.where(cond)
-        .withColumn(rank_name, F.rank().over(window))
+        rows.withColumn(rank_name, F.rank().over(window))
         .where(F.col(rank_name) == 1)
         .drop(rank_name)
     )

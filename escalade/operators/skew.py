@@ -164,16 +164,19 @@ def hot_key_salted_join(
     how: str = "left",
     seed: int = 42,
     by: Sequence[str] | None = None,
+    hot: list[tuple] | None = None,
 ) -> DataFrame:
     """Salt only the hot keys: cold rows keep bucket 0 and one dimension copy.
 
     The rows equal the plain join of the same type for any ``share`` and
-    ``buckets``.  Hot keys are found on the fact side with ``hot_key_values``.
+    ``buckets``.  Hot keys are found on the fact side with ``hot_key_values``
+    unless the caller passes them as ``hot``.
     """
     _check_how(how)
     pairs = _pairs(keys)
     fact_keys = [left for left, _ in pairs]
-    hot = hot_key_values(fact, fact_keys, share)
+    if hot is None:
+        hot = hot_key_values(fact, fact_keys, share)
     dim_aligned = _align_dim_keys(dim, pairs)
     if not hot or buckets == 1:
         return fact.join(dim_aligned, fact_keys, how)

@@ -115,3 +115,16 @@ def test_window_and_self_join_agree(spark, tables):
     window = latest_per_key(history, "SR_Num", "Date_Time_of_Escalation")
     joined = latest_per_key(history, "SR_Num", "Date_Time_of_Escalation", method="join")
     assert sorted(map(tuple, window.collect()), key=str) == sorted(map(tuple, joined.collect()), key=str)
+
+
+def test_hot_group_of_tied_copies_takes_the_salted_join(spark):
+    # Made-up rows: one request's latest row repeated 400 times, plus ordinary requests.
+    rows = [("HOT", "2024-01-02 09\\:00\\:00", "Open")] * 400 + [("HOT", "2024-01-01 09\\:00\\:00", "Open")] * 50
+    rows += [(f"R{i}", f"2024-01-0{1 + i % 5} 09\\:00\\:00", "Open") for i in range(200)]
+    history = history_df(spark, rows)
+    auto = latest_per_key(history, "SR_Num", "Date_Time_of_Escalation")
+    window = latest_per_key(history, "SR_Num", "Date_Time_of_Escalation", method="window")
+    assert sorted(map(tuple, auto.collect()), key=str) == sorted(map(tuple, window.collect()), key=str)
+    assert auto.where("SR_Num = 'HOT'").count() == 400
+    plan = auto._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan and "Generate" in plan
