@@ -104,12 +104,19 @@ def slow_run_predictor(
     train = labelled.where(F.col("in_training") & F.col("slow").isNotNull()).withColumn(
         "label", F.col("slow").cast("double")
     )
-    if train.limit(1).count() == 0:
+    counts = {r["label"]: r["count"] for r in train.groupBy("label").count().collect()}
+    if not counts:
         raise ValueError("no labelled run falls in the training part")
+    # Balanced class weights: slow runs are rare, and each class should weigh the same.
+    total = sum(counts.values())
+    weight = F.lit(1.0)
+    for label, n in counts.items():
+        weight = F.when(F.col("label") == F.lit(label), F.lit(total / (len(counts) * n))).otherwise(weight)
+    train = train.withColumn("weight", weight)
     model = Pipeline(stages=[
         VectorAssembler(inputCols=list(RUN_FEATURES), outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.05),
+        LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", maxIter=50, regParam=0.05),
     ]).fit(train)
     scored = model.transform(labelled)
     return scored.select(
