@@ -143,16 +143,17 @@ def hot_key_values(
     return [tuple(row) for row in hot.collect()]
 
 
-def _is_hot(key_cols: list[str], hot: list[tuple]) -> Column:
+def _is_hot(df: DataFrame, key_cols: list[str], hot: list[tuple]) -> Column:
+    """True for rows whose key is in the hot list (a hash-set lookup, never NULL)."""
     if not hot:
         return F.lit(False)
+    types = dict(df.dtypes)
     if len(key_cols) == 1:
-        return F.coalesce(F.col(key_cols[0]).isin([h[0] for h in hot]), F.lit(False))
-    terms = [
-        reduce(lambda a, b: a & b, [F.col(k) == F.lit(v) for k, v in zip(key_cols, h)])
-        for h in hot
-    ]
-    return F.coalesce(reduce(lambda a, b: a | b, terms), F.lit(False))
+        k = key_cols[0]
+        return F.coalesce(F.col(k).isin([F.lit(h[0]).cast(types[k]) for h in hot]), F.lit(False))
+    row = F.struct(*[F.col(k) for k in key_cols])
+    values = [F.struct(*[F.lit(v).cast(types[k]).alias(k) for k, v in zip(key_cols, h)]) for h in hot]
+    return F.coalesce(row.isin(values), F.lit(False))
 
 
 def hot_key_salted_join(
@@ -180,14 +181,14 @@ def hot_key_salted_join(
     dim_aligned = _align_dim_keys(dim, pairs)
     if not hot or buckets == 1:
         return fact.join(dim_aligned, fact_keys, how)
-    fact_hot = _is_hot(fact_keys, hot)
+    fact_hot = _is_hot(fact, fact_keys, hot)
     salted_fact = fact.withColumn(
         _SALT, F.when(fact_hot, salt_column(fact, buckets, seed, by)).otherwise(F.lit(0))
     )
     copies = dim_aligned.withColumn(
         _SALT,
         F.explode(
-            F.when(_is_hot(fact_keys, hot), F.sequence(F.lit(0), F.lit(buckets - 1)))
+            F.when(_is_hot(dim_aligned, fact_keys, hot), F.sequence(F.lit(0), F.lit(buckets - 1)))
             .otherwise(F.array(F.lit(0)))
         ),
     )

@@ -5,17 +5,18 @@ value of every key it touched.  ``KeyedTable`` writes that batch into its
 own folder ``batch_id=<n>`` with overwrite semantics, so a batch replayed
 after a failure rewrites the same folder and changes nothing.  Reading the
 table takes, per key, the row of the greatest batch id: an upsert without
-a table format.  Writes cost the batch, not the table; ``compact`` folds
-old batches into one when the folder count grows.
+a table format.  Writes cost the batch, not the table; reads merge all
+batches with one pre-aggregated shuffle, so their cost grows with the
+number of batches kept (a table format with MERGE would also compact).
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -32,7 +33,7 @@ STATE_CONF = {
 _BATCH = "batch_id"
 
 
-def _batches(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame | None:
+def _batches(spark: SparkSession, path: str) -> DataFrame | None:
     """All batch folders of a table, or None when no batch has been written yet."""
     reader = spark.read.option("basePath", path)
     try:
@@ -61,7 +62,7 @@ class KeyedTable:
 
     def read(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
         """The current row of every key; an empty table with ``schema`` before the first batch."""
-        raw = _batches(spark, self.path, schema)
+        raw = _batches(spark, self.path)
         if raw is None:
             return _empty(spark, schema)
         cols = [c for c in raw.columns if c != _BATCH]
@@ -83,7 +84,7 @@ class AppendTable:
 
     def read(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
         """All rows of all batches; an empty table with ``schema`` before the first batch."""
-        raw = _batches(spark, self.path, schema)
+        raw = _batches(spark, self.path)
         return _empty(spark, schema) if raw is None else raw.drop(_BATCH)
 
 
@@ -203,10 +204,13 @@ def run_request_activity(records: DataFrame, checkpoint: str, table_path: str) -
     return table.read(records.sparkSession, stream.schema).select(*ACTIVITY_COLUMNS)
 
 
-def _recency(prefix_cond=None):
-    """Ordering of records: event time, then offset, partition and topic."""
+def _recency(only_when=None):
+    """Ordering of records: event time, then offset, partition and topic.
+
+    With ``only_when``, other records get no ordering and are ignored by ``max_by``.
+    """
     order = F.struct("event_time", "offset", "partition", "topic")
-    return order if prefix_cond is None else F.when(prefix_cond, order)
+    return order if only_when is None else F.when(only_when, order)
 
 
 LATEST_COLUMNS = ("sr_num", "event_time", "type", "status", "group", "topic", "partition", "offset")
