@@ -124,3 +124,18 @@ def test_many_micro_batches_with_redeliveries_across_them(spark, tables, scratch
     batches = [n for n in os.listdir(f"{scratch}/table") if n.startswith("batch_id=")]
     assert len(batches) >= 4
     assert_same_rows(got, reference_sql("stream_request_activity"), tables)
+
+
+def test_decode_and_dedup_resume_without_loss_or_repeats(spark, tables, scratch):
+    from escalade.streaming.state import run_decode
+
+    recs = records(spark, tables)
+    cut = F.col("partition") < 6
+    for part in (recs.where(cut), recs.where(~cut)):
+        part.write.mode("append").parquet(f"{scratch}/source")
+        good = run_decode(file_source(spark, f"{scratch}/source"), f"{scratch}/ck", f"{scratch}/good", f"{scratch}/bad")
+        distinct = run_dedup(file_source(spark, f"{scratch}/source"), f"{scratch}/ck2", f"{scratch}/dedup")
+    assert multiset(good.collect()) == multiset(decode_ticket_events(recs).collect())
+    bad = spark.read.parquet(f"{scratch}/bad").drop("batch_id")
+    assert multiset(bad.collect()) == multiset(quarantine(recs).collect())
+    assert distinct.count() == recs.dropDuplicates(["topic", "partition", "offset"]).count()
