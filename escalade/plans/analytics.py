@@ -40,6 +40,7 @@ def open_backlog_by_region(history: DataFrame) -> DataFrame:
 
 
 def open_backlog_by_region_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open and total requests per raw Region text, judged on each request's latest rows."""
     return open_backlog_by_region(_escalations(spark, tables_dir))
 
 
@@ -148,6 +149,7 @@ def account_day_grid(
 
 
 def account_day_grid_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Escalations per account name and day of the business span, zero-filled."""
     return account_day_grid(_escalations(spark, tables_dir), read_table(spark, tables_dir, "accounts"))
 
 
@@ -184,4 +186,5 @@ def account_tree_rollup(history: DataFrame, accounts: DataFrame, buckets: int =
 
 
 def account_tree_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Escalations, requests and active accounts per top-level account."""
     return account_tree_rollup(_escalations(spark, tables_dir), read_table(spark, tables_dir, "accounts"))

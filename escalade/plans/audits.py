@@ -57,6 +57,7 @@ def duplicate_export_rows(history: DataFrame) -> DataFrame:
 
 
 def duplicate_export_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Re-exported duplicate rows per export day, compared over all 48 columns."""
     return duplicate_export_rows(_escalations(spark, tables_dir))
 
 
@@ -116,6 +117,7 @@ def timestamp_parse_failures(history: DataFrame) -> DataFrame:
 
 
 def timestamp_parse_failures_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per time column: NULL, unreadable and readable values under that column's rule."""
     return timestamp_parse_failures(_escalations(spark, tables_dir))
 
 
@@ -162,4 +164,5 @@ def late_export_rows(history: DataFrame, grace_days: int = 1) -> DataFrame:
 
 
 def late_export_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per export day, rows exported more than a day after their escalation."""
     return late_export_rows(_escalations(spark, tables_dir))

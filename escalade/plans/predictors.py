@@ -128,6 +128,7 @@ def slow_run_predictor(
 
 
 def slow_run_predictor_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict from each run's first log lines whether it ends slow or aborted."""
     return slow_run_predictor(read_table(spark, tables_dir, "job_log_lines"))
 
 
@@ -194,6 +195,7 @@ def root_cause_classifier(
 
 
 def root_cause_classifier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict each request's root cause from its escalation text."""
     return root_cause_classifier(
         read_table(spark, tables_dir, "escalations"), read_table(spark, tables_dir, "request_notes")
     )

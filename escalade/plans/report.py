@@ -111,4 +111,5 @@ def last_activity(history: DataFrame, sr: str, key: str = "SR_Num", column: str
 
 
 def last_activity_job(spark: SparkSession, tables_dir: str, sr: str = "1-1950000017") -> DataFrame:
+    """Latest month-first activity date of one request (default the hot request)."""
     return last_activity(read_table(spark, tables_dir, "escalations"), sr)

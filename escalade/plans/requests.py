@@ -39,6 +39,7 @@ def request_history(history: DataFrame, sr: str) -> DataFrame:
 
 
 def request_history_job(spark: SparkSession, tables_dir: str, sr: str = "1-1950000017") -> DataFrame:
+    """Every export row of one request, for inspecting its escalation history."""
     return request_history(_escalations(spark, tables_dir), sr)
 
 
@@ -71,6 +72,7 @@ def sort_desc(df: DataFrame, key: str, tiebreak: bool = True) -> DataFrame:
 
 
 def escalations_sorted_desc_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All export rows in descending request-key order, NULL keys last."""
     return sort_desc(_escalations(spark, tables_dir), "SR_Num")
 
 
@@ -80,6 +82,7 @@ def preview(df: DataFrame, n: int, order_by: list) -> DataFrame:
 
 
 def top_requests_preview_job(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
+    """The first ``n`` rows by descending key, escalation time and path, as a preview shows them."""
     rows = _escalations(spark, tables_dir).select(
         "SR_Num", "Date_Time_of_Escalation", "Status", "source_path"
     )
@@ -110,12 +113,14 @@ def notes_enrichment(history: DataFrame, notes: DataFrame, buckets: int = 10, sh
 
 
 def notes_enrichment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every export row with its request's raw note fields; unmatched rows kept."""
     return notes_enrichment(_escalations(spark, tables_dir), read_table(spark, tables_dir, "request_notes"))
 
 
 def hot_key_salted_notes_join_job(
     spark: SparkSession, tables_dir: str, share: float = 0.01, buckets: int = 10
 ) -> DataFrame:
+    """The notes left join with only the hot request keys salted; rows equal the plain join."""
     return notes_enrichment(
         _escalations(spark, tables_dir), read_table(spark, tables_dir, "request_notes"),
         buckets=buckets, share=share,
@@ -123,17 +128,20 @@ def hot_key_salted_notes_join_job(
 
 
 def status_recode_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw status next to the report's two-valued status (Closed or Opened)."""
     return _escalations(spark, tables_dir).select(
         "SR_Num", "Status", recode_status(F.col("Status")).alias("Report_Status")
     )
 
 
 def notes_defaults_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Notes documents with missing fields replaced by the report's defaults."""
     notes = read_table(spark, tables_dir, "request_notes")
     return fill_defaults(notes, NOTE_DEFAULTS).select("_id", "SR_Num", *NOTE_DEFAULTS)
 
 
 def constant_columns_job(spark: SparkSession, tables_dir: str, spec: str = "ipValue|0,newcol|''") -> DataFrame:
+    """Every account row with literal text columns added from a ``name|value`` spec."""
     return add_constant_columns(read_table(spark, tables_dir, "accounts"), spec)
 
 
@@ -145,12 +153,14 @@ def escalation_time_cleaning_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def escalation_dates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calendar date of every row's cleaned escalation time."""
     return _escalations(spark, tables_dir).select(
         "SR_Num", "source_path", cleaned_date(F.col("Date_Time_of_Escalation")).alias("escalation_date")
     )
 
 
 def activity_dates_month_first_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every row's month-first activity text read as a date (never day-first)."""
     return _escalations(spark, tables_dir).select(
         "SR_Num", "Last_Activity_Date",
         parse_month_first_date(F.col("Last_Activity_Date")).alias("activity_date"),
@@ -158,6 +168,7 @@ def activity_dates_month_first_job(spark: SparkSession, tables_dir: str) -> Data
 
 
 def targeted_fix_epochs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day-first target-fix dates as Unix seconds of UTC midnight, and back as dates."""
     epoch = day_first_epoch(F.col("Targeted_Fix"))
     return _escalations(spark, tables_dir).select(
         "SR_Num", "Targeted_Fix", epoch.alias("fix_epoch"), epoch_to_date(epoch).alias("fix_date")
@@ -176,6 +187,7 @@ def escalation_time_renderings_job(spark: SparkSession, tables_dir: str) -> Data
 
 
 def note_modified_times_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each notes document's compact 14-digit modification stamp read as a UTC instant."""
     notes = read_table(spark, tables_dir, "request_notes")
     return notes.select(
         "_id", "Last_Modified", parse_compact_timestamp(F.col("Last_Modified")).alias("modified_at")

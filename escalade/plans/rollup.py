@@ -71,6 +71,7 @@ def account_escalation_rollup(
 
 
 def account_escalation_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily per-account totals enriched from the account master, written with a static plan."""
     out = run_dir(spark, "account_escalation_rollup")
     return account_escalation_rollup(
         spark, read_table(spark, tables_dir, "escalations"), read_table(spark, tables_dir, "accounts"), out

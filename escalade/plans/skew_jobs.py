@@ -25,16 +25,19 @@ def _escalations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hot_requests_job(spark: SparkSession, tables_dir: str, top: int = 20, min_rows: int = 2) -> DataFrame:
+    """The most repeated request keys and their row counts: the keys that skew joins."""
     return hot_keys(_escalations(spark, tables_dir), "SR_Num", min_rows=min_rows, top=top)
 
 
 def approx_hot_requests_job(
     spark: SparkSession, tables_dir: str, phi: float = 0.01, eps: float = 0.001
 ) -> DataFrame:
+    """Heavy-hitter request keys with estimated counts, in one bounded-memory pass."""
     return heavy_hitters(_escalations(spark, tables_dir), "SR_Num", phi=phi, eps=eps)
 
 
 def partition_skew_job(spark: SparkSession, tables_dir: str, n: int = 200) -> DataFrame:
+    """Rows per hash partition of the request key and each partition's ratio to the median."""
     return partition_skew(_escalations(spark, tables_dir), "SR_Num", n)
 
 
@@ -53,6 +56,7 @@ def salted_account_join(history: DataFrame, accounts: DataFrame, buckets: int =
 
 
 def salted_account_join_job(spark: SparkSession, tables_dir: str, buckets: int = 10) -> DataFrame:
+    """Export rows left-joined to accounts on the exact name with salted keys."""
     return salted_account_join(
         _escalations(spark, tables_dir), read_table(spark, tables_dir, "accounts"), buckets
     )
@@ -77,6 +81,7 @@ def salted_account_counts(history: DataFrame, buckets: int = 10) -> DataFrame:
 
 
 def salted_account_counts_job(spark: SparkSession, tables_dir: str, buckets: int = 10) -> DataFrame:
+    """Per-account rows and days-open sum, maximum and mean, aggregated in two salted steps."""
     return salted_account_counts(_escalations(spark, tables_dir), buckets)
 
 
@@ -90,11 +95,13 @@ def salt_assignment_job(spark: SparkSession, tables_dir: str, buckets: int = 10)
 
 
 def replicated_accounts_job(spark: SparkSession, tables_dir: str, buckets: int = 10) -> DataFrame:
+    """Every account row copied once per salt bucket: the dimension side of a salted join."""
     accounts = read_table(spark, tables_dir, "accounts").select("account_id", "account_name")
     return replicate_dimension(accounts, buckets, "salt")
 
 
 def random_salt_job(spark: SparkSession, tables_dir: str, buckets: int = 19, seed: int = 123456) -> DataFrame:
+    """A seeded uniform random bucket per export row."""
     return _escalations(spark, tables_dir).select(
         "SR_Num", "source_path", random_bucket(buckets, seed).alias("salt")
     )
@@ -112,6 +119,7 @@ def pinned_strategy_join(
 
 
 def pinned_strategy_join_job(spark: SparkSession, tables_dir: str, strategy: str = "merge") -> DataFrame:
+    """Export rows inner-joined to accounts with a caller-chosen join strategy."""
     return pinned_strategy_join(
         _escalations(spark, tables_dir), read_table(spark, tables_dir, "accounts"), strategy
     )
