@@ -75,3 +75,24 @@ def test_archive_round_trip_and_rerun(spark, tables, scratch):
     assert multiset(back.drop("export_day").collect()) == multiset(history.collect())
     days = {r.export_day for r in back.select("export_day").distinct().collect()}
     assert all(len(d) == 8 and d.isdigit() for d in days)
+
+
+def test_jobs_stay_in_the_jvm(spark, data_root):
+    from escalade.plans import analytics, skew_jobs
+    from tests.test_reference_sql import JOBS
+
+    tables = f"{data_root}/sf0.001"
+    extra = {
+        "approx_distinct_requests_by_account": analytics.approx_distinct_requests_by_account_job,
+        "days_open_quantiles_by_product": analytics.days_open_quantiles_by_product_job,
+        "partition_skew": skew_jobs.partition_skew_job,
+        "salt_assignment": skew_jobs.salt_assignment_job,
+        "random_salt": skew_jobs.random_salt_job,
+        "escalation_report": escalation_report_job,
+    }
+    writes_files = {"stream_sql_job", "escalation_archive_write", "account_escalation_rollup"}
+    for name, job in {**JOBS, **extra}.items():
+        if name in writes_files:
+            continue
+        plan = job(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
+        assert "PythonUDF" not in plan and "MapInPandas" not in plan and "BatchEvalPython" not in plan, name
