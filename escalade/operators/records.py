@@ -84,9 +84,9 @@ def latest_per_key(
     ``hot_share`` of the rows.  This is the plan for a group of tied or
     repeated latest rows so large that one window task would hold it.
 
-    ``method="auto"`` (default) counts rows per (key, version) first, a
-    narrow pre-aggregated pass, and takes the join plan only when such a
-    hot group exists.
+    ``method="auto"`` (default) first measures the largest (key, version)
+    group in one narrow, pre-aggregated pass, and takes the join plan only
+    when that group is hot.
     """
     key_cols = _keys(keys)
     version_col = _col(version)
@@ -103,7 +103,10 @@ def latest_per_key(
                 raise ValueError("method='join' needs the version as a column name")
             method = "window"
         else:
-            hot = hot_key_values(rows.select(*key_cols, version), [*key_cols, version], hot_share)
+            groups = rows.groupBy(*key_cols, version).agg(F.count(F.lit(1)).alias("__n"))
+            sizes = groups.agg(F.sum("__n").alias("total"), F.max("__n").alias("top")).first()
+            if sizes["total"] and sizes["top"] >= hot_share * sizes["total"]:
+                hot = hot_key_values(rows.select(*key_cols, version), [*key_cols, version], hot_share)
             if method == "auto":
                 method = "join" if hot else "window"
     if method == "join":
