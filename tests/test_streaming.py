@@ -139,3 +139,16 @@ def test_decode_and_dedup_resume_without_loss_or_repeats(spark, tables, scratch)
     bad = spark.read.parquet(f"{scratch}/bad").drop("batch_id")
     assert multiset(bad.collect()) == multiset(quarantine(recs).collect())
     assert distinct.count() == recs.dropDuplicates(["topic", "partition", "offset"]).count()
+
+
+def test_bounded_redelivery_window_gives_the_same_totals_for_prompt_copies(spark, tables, scratch):
+    from escalade.streaming.state import KeyedTable, request_activity, run_to_end
+
+    recs = records(spark, tables)
+    recs.write.parquet(f"{scratch}/source")
+    stream = request_activity(file_source(spark, f"{scratch}/source"), redelivery_window="30 days")
+    table = KeyedTable(f"{scratch}/t", ["sr_num"])
+    run_to_end(stream, f"{scratch}/ck", table.write_batch)
+    got = table.read(spark, stream.schema)
+    assert_same_rows(got.select("sr_num", "messages", "escalations", "minutes_logged", "first_event_time", "last_event_time"),
+                     reference_sql("stream_request_activity"), tables)
