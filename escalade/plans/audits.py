@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from escalade.functions.timestamps import (
@@ -24,7 +24,7 @@ def _escalations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "escalations")
 
 
-def row_digest(columns) -> F.Column:
+def row_digest(columns) -> Column:
     """SHA-256 of a row's canonical JSON text: equal exactly when the rows are equal.
 
     Field names are written with their values, so NULL, empty text and

@@ -16,7 +16,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from escalade.operators.signals import text_log_signals
@@ -26,7 +26,7 @@ from escalade.session import read_table
 _SEED = 20240101
 
 
-def in_training(key: F.Column, holdout: float, seed: int = _SEED) -> F.Column:
+def in_training(key: Column, holdout: float, seed: int = _SEED) -> Column:
     """Deterministic split: a key is held out when its seeded hash falls in the holdout share."""
     bucket = F.pmod(F.xxhash64(F.lit(seed), key), F.lit(10_000))
     return bucket >= F.lit(int(holdout * 10_000))
