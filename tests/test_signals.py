@@ -12,6 +12,7 @@ import textwrap
 from pyspark.sql import functions as F
 
 from escalade.operators.signals import event_log_signals, text_log_signals
+from escalade.sources.event_logs import read_event_log_lines
 from escalade.plans import instability
 
 # A made-up run, written in the shape of a driver log: four symptoms in one run.
@@ -136,12 +137,10 @@ def test_event_log_signals_on_a_real_event_log(spark, scratch):
     subprocess.run([sys.executable, script, "file://" + logs], check=True, timeout=300,
                    stdout=subprocess.DEVNULL, stderr=subprocess.DEVNULL)
     files = [p for p in glob.glob(os.path.join(logs, "**", "*"), recursive=True) if os.path.isfile(p)]
-    rows = []
-    for path in files:
-        with open(path) as fh:
-            for n, line in enumerate(fh, start=1):
-                rows.append((os.path.basename(path), n, line.rstrip("\n")))
-    df = spark.createDataFrame(rows, "app_id string, line_no long, event string")
+    expected = sum(1 for path in files for _ in open(path))
+    df = read_event_log_lines(spark, logs)
+    numbers = sorted(r.line_no for r in df.collect())
+    assert numbers == list(range(1, expected + 1))
     signals = event_log_signals(df).collect()
     kinds = {r.kind for r in signals}
     assert {"stage_attempt", "join_strategy", "runtime"} <= kinds
@@ -150,3 +149,19 @@ def test_event_log_signals_on_a_real_event_log(spark, scratch):
     assert joins <= {"SortMergeJoin", "ShuffledHashJoin", "BroadcastHashJoin"} and joins
     runtime = [r.value for r in signals if r.kind == "runtime"]
     assert len(runtime) == 1 and 0 < runtime[0] < 10
+
+
+def test_rolled_event_logs_are_numbered_across_files(spark, scratch):
+    # Made-up rolled event log: two files of one application, one plain file of another.
+    folder = os.path.join(scratch, "logs", "eventlog_v2_app-1")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "events_1_app-1"), "w") as f:
+        f.write("\n".join(json.dumps({"Event": "E", "n": i}) for i in range(3)) + "\n")
+    with open(os.path.join(folder, "events_2_app-1"), "w") as f:
+        f.write("\n".join(json.dumps({"Event": "E", "n": i}) for i in range(3, 5)) + "\n")
+    with open(os.path.join(scratch, "logs", "app-2"), "w") as f:
+        f.write(json.dumps({"Event": "E", "n": 0}) + "\n")
+    rows = read_event_log_lines(spark, os.path.join(scratch, "logs")).collect()
+    got = sorted((r.app_id, r.line_no, json.loads(r.event)["n"]) for r in rows)
+    assert got == [("app-1", 1, 0), ("app-1", 2, 1), ("app-1", 3, 2), ("app-1", 4, 3), ("app-1", 5, 4), ("app-2", 1, 0)]
+    assert {r.file_name for r in rows if r.app_id == "app-1"} == {"eventlog_v2_app-1/events_1_app-1", "eventlog_v2_app-1/events_2_app-1"}
