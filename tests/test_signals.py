@@ -165,3 +165,19 @@ def test_rolled_event_logs_are_numbered_across_files(spark, scratch):
     got = sorted((r.app_id, r.line_no, json.loads(r.event)["n"]) for r in rows)
     assert got == [("app-1", 1, 0), ("app-1", 2, 1), ("app-1", 3, 2), ("app-1", 4, 3), ("app-1", 5, 4), ("app-2", 1, 0)]
     assert {r.file_name for r in rows if r.app_id == "app-1"} == {"eventlog_v2_app-1/events_1_app-1", "eventlog_v2_app-1/events_2_app-1"}
+
+
+def test_driver_log_files_feed_the_flags(spark, scratch):
+    from escalade.sources.event_logs import read_driver_log_lines
+
+    for run, minutes in (("run-1", "10.0"), ("run-2", "35.0")):
+        folder = os.path.join(scratch, "driver", "nightly")
+        os.makedirs(folder, exist_ok=True)
+        with open(os.path.join(folder, f"{run}.log"), "w") as f:
+            f.write("\n".join(SAMPLE_RUN[:3] + [f"INFO JobRunner: run finished in {minutes} min"]) + "\n")
+    lines = read_driver_log_lines(spark, os.path.join(scratch, "driver"))
+    got = sorted((r.pipeline, r.run_id, r.seq) for r in lines.collect())
+    assert got == [("nightly", run, n) for run in ("run-1", "run-2") for n in range(1, 5)]
+    pipelines = lines.select("pipeline").distinct()
+    flags = instability._flags(pipelines, instability.runtime_spread(text_log_signals(lines))).collect()
+    assert [(r.pipeline, r.flagged) for r in flags] == [("nightly", True)]
