@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from escalade.functions.timestamps import parse_month_first_date
-from escalade.operators.skew import hot_key_salted_join, hot_key_values
+from escalade.operators.skew import hot_key_salted_join
 
 
 def _col(c: Column | str) -> Column:
@@ -81,7 +81,7 @@ def latest_per_key(
 
     ``method="join"``: the per-key maximum is joined back on key and
     version, salting the (key, version) groups that hold at least
-    ``hot_share`` of the rows.  This is the plan for a group of tied or
+    ``hot_share`` of the rows, each over as many buckets as its size needs.  This is the plan for a group of tied or
     repeated latest rows so large that one window task would hold it.
 
     ``method="auto"`` (default) first measures the largest (key, version)
@@ -96,22 +96,18 @@ def latest_per_key(
     rows = df.where(cond)
     if method not in ("auto", "window", "join"):
         raise ValueError(f"unknown method {method!r}")
-    hot: list[tuple] = []
-    if method != "window":
-        if not isinstance(version, str):
-            if method == "join":
-                raise ValueError("method='join' needs the version as a column name")
-            method = "window"
-        else:
-            groups = rows.groupBy(*key_cols, version).agg(F.count(F.lit(1)).alias("__n"))
-            sizes = groups.agg(F.sum("__n").alias("total"), F.max("__n").alias("top")).first()
-            if sizes["total"] and sizes["top"] >= hot_share * sizes["total"]:
-                hot = hot_key_values(rows.select(*key_cols, version), [*key_cols, version], hot_share)
-            if method == "auto":
-                method = "join" if hot else "window"
+    if not isinstance(version, str):
+        if method == "join":
+            raise ValueError("method='join' needs the version as a column name")
+        method = "window"
+    if method == "auto":
+        groups = rows.groupBy(*key_cols, version).agg(F.count(F.lit(1)).alias("__n"))
+        sizes = groups.agg(F.sum("__n").alias("total"), F.max("__n").alias("top")).first()
+        hot_group = bool(sizes["total"]) and sizes["top"] >= hot_share * sizes["total"]
+        method = "join" if hot_group else "window"
     if method == "join":
         best = rows.groupBy(*key_cols).agg(F.max(version).alias(version))
-        joined = hot_key_salted_join(rows, best, [*key_cols, version], how="inner", hot=hot)
+        joined = hot_key_salted_join(rows, best, [*key_cols, version], buckets=None, share=hot_share, how="inner")
         return joined.select(*df.columns)
     rank_name = "__latest_rank"
     window = Window.partitionBy(*key_cols).orderBy(version_col.desc())

@@ -14,6 +14,7 @@ an unmatched dimension row would appear once per bucket.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -118,10 +119,10 @@ def salted_join(
     return salted_fact.join(copies, fact_keys + [_SALT], how).drop(_SALT)
 
 
-def hot_key_values(
+def hot_key_counts(
     df: DataFrame, keys: str | Sequence[str], share: float = 0.01
-) -> list[tuple]:
-    """Non-null keys holding at least ``share`` of all rows.
+) -> tuple[list[tuple[tuple, int]], int]:
+    """Non-null keys holding at least ``share`` of all rows, with their counts, and the row total.
 
     At most ``1 / share`` keys can qualify, so the list is small by
     construction; it is brought to the driver once and used as literals on
@@ -138,9 +139,22 @@ def hot_key_values(
         .groupBy(*key_cols)
         .agg(F.count(F.lit(1)).alias("__rows"))
         .where(F.col("__rows") >= F.lit(threshold))
-        .select(*key_cols)
     )
-    return [tuple(row) for row in hot.collect()]
+    return [(tuple(row[k] for k in key_cols), int(row["__rows"])) for row in hot.collect()], total
+
+
+def hot_key_values(
+    df: DataFrame, keys: str | Sequence[str], share: float = 0.01
+) -> list[tuple]:
+    """Non-null keys holding at least ``share`` of all rows (see ``hot_key_counts``)."""
+    return [key for key, _ in hot_key_counts(df, keys, share)[0]]
+
+
+def buckets_for(count: int, total: int, partitions: int) -> int:
+    """Buckets that spread ``count`` rows to about one average shuffle partition each."""
+    if total <= 0:
+        return 1
+    return max(2, min(partitions, math.ceil(count * partitions / total)))
 
 
 def _is_hot(df: DataFrame, key_cols: list[str], hot: list[tuple]) -> Column:
@@ -160,7 +174,7 @@ def hot_key_salted_join(
     fact: DataFrame,
     dim: DataFrame,
     keys,
-    buckets: int = 10,
+    buckets: int | None = 10,
     share: float = 0.01,
     how: str = "left",
     seed: int = 42,
@@ -170,28 +184,40 @@ def hot_key_salted_join(
     """Salt only the hot keys: cold rows keep bucket 0 and one dimension copy.
 
     The rows equal the plain join of the same type for any ``share`` and
-    ``buckets``.  Hot keys are found on the fact side with ``hot_key_values``
-    unless the caller passes them as ``hot``.
+    ``buckets``.  Hot keys are found on the fact side with ``hot_key_counts``
+    unless the caller passes them as ``hot``.  ``buckets=None`` sizes each
+    hot key's bucket count to its row count: a key with a third of all
+    rows is spread over about a third of the shuffle partitions, so no
+    join task receives more than an average partition's worth of it.
     """
     _check_how(how)
     pairs = _pairs(keys)
     fact_keys = [left for left, _ in pairs]
+    counts: dict[tuple, int] = {}
+    total = 0
     if hot is None:
-        hot = hot_key_values(fact, fact_keys, share)
+        found, total = hot_key_counts(fact, fact_keys, share)
+        counts = dict(found)
+        hot = list(counts)
     dim_aligned = _align_dim_keys(dim, pairs)
     if not hot or buckets == 1:
         return fact.join(dim_aligned, fact_keys, how)
-    fact_hot = _is_hot(fact, fact_keys, hot)
-    salted_fact = fact.withColumn(
-        _SALT, F.when(fact_hot, salt_column(fact, buckets, seed, by)).otherwise(F.lit(0))
-    )
-    copies = dim_aligned.withColumn(
-        _SALT,
-        F.explode(
-            F.when(_is_hot(dim_aligned, fact_keys, hot), F.sequence(F.lit(0), F.lit(buckets - 1)))
-            .otherwise(F.array(F.lit(0)))
-        ),
-    )
+    if buckets is None:
+        if not counts:
+            found, total = hot_key_counts(fact, fact_keys, share)
+            counts = dict(found)
+        width = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        per_key = {key: buckets_for(counts.get(key, 0), total, width) for key in hot}
+    else:
+        per_key = {key: buckets for key in hot}
+    hash_salt = F.xxhash64(F.lit(seed), *_hashable(fact, by))
+    fact_salt, dim_copies = F.lit(0), F.array(F.lit(0))
+    for n in sorted(set(per_key.values())):
+        group = [key for key, b in per_key.items() if b == n]
+        fact_salt = F.when(_is_hot(fact, fact_keys, group), F.pmod(hash_salt, F.lit(n)).cast("int")).otherwise(fact_salt)
+        dim_copies = F.when(_is_hot(dim_aligned, fact_keys, group), F.sequence(F.lit(0), F.lit(n - 1))).otherwise(dim_copies)
+    salted_fact = fact.withColumn(_SALT, fact_salt)
+    copies = dim_aligned.withColumn(_SALT, F.explode(dim_copies))
     return salted_fact.join(copies, fact_keys + [_SALT], how).drop(_SALT)
 
 

@@ -183,3 +183,22 @@ def test_partition_skew_job_matches_brute_force(spark, tables):
     )
     got = {r.partition: r.rows for r in partition_skew_job(spark, tables).collect()}
     assert got == dict(expected)
+
+
+def test_bucket_counts_follow_hot_key_size(spark):
+    from escalade.operators.skew import buckets_for
+
+    assert buckets_for(1000, 3000, 300) == 100
+    assert buckets_for(1, 3000, 300) == 2
+    assert buckets_for(3000, 3000, 8) == 8
+    # Made-up fact: one key with a third of the rows, one warm key, many cold ones.
+    rows = [("hot", i) for i in range(600)] + [("warm", i) for i in range(60)] + [(f"c{i}", i) for i in range(1140)]
+    fact = spark.createDataFrame(rows, "k string, v int")
+    dim = spark.createDataFrame([("hot", 1), ("warm", 2), ("c1", 3), ("hot", 4)], "k string, w int")
+    for how in ("inner", "left"):
+        got = hot_key_salted_join(fact, dim, "k", buckets=None, share=0.02, how=how)
+        assert rows_of(got) == rows_of(fact.join(dim, "k", how))
+
+
+def rows_of(df):
+    return collections.Counter(tuple(r) for r in df.select(sorted(df.columns)).collect())
