@@ -202,3 +202,16 @@ def test_bucket_counts_follow_hot_key_size(spark):
 
 def rows_of(df):
     return collections.Counter(tuple(r) for r in df.select(sorted(df.columns)).collect())
+
+
+def test_sized_buckets_on_tables_equal_the_plain_join(spark, tables):
+    from escalade.plans import reference_sql
+    from tests.helpers import assert_same_rows
+
+    fact = spark.read.parquet(f"{tables}/escalations.parquet").select("SR_Num", "Date_Time_of_Escalation", "source_path")
+    notes = spark.read.parquet(f"{tables}/request_notes.parquet")
+    dim = notes.select("SR_Num", "_id", "Functional_Area", "Root_Cause", "Owner", "Dev_Team_Info", "Support_Team_Info")
+    got = hot_key_salted_join(fact, dim, "SR_Num", buckets=None, share=0.01, how="left").select(
+        "SR_Num", "Date_Time_of_Escalation", "source_path", "_id", "Functional_Area", "Root_Cause", "Owner",
+        "Dev_Team_Info", "Support_Team_Info")
+    assert_same_rows(got, reference_sql("notes_enrichment"), tables)
