@@ -110,3 +110,17 @@ def test_clean_round_trip(spark, values):
     out = df.select("text", T.clean_timestamp(F.col("escaped")).alias("once"))
     out = out.select("text", "once", T.clean_timestamp(F.col("once")).alias("twice")).collect()
     assert all(r["once"] == r["text"] and r["twice"] == r["text"] for r in out)
+
+
+def test_literal_z_reads_the_wall_clock_in_the_session_zone(spark):
+    text = "2019-03-16T16:54:42.968Z"
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        honoured = one(spark, text, lambda c: F.unix_millis(T.parse_iso_timestamp(c)))
+        assert one(spark, text, lambda c: F.unix_millis(T.parse_iso_timestamp(c, literal_z=True))) == honoured
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        literal = one(spark, text, lambda c: F.unix_millis(T.parse_iso_timestamp(c, literal_z=True)))
+        assert honoured - literal == 9 * 3600 * 1000
+        assert one(spark, text, lambda c: F.unix_millis(T.parse_iso_timestamp(c))) == honoured
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
