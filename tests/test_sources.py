@@ -88,3 +88,15 @@ def test_day_without_files_is_empty(spark, scratch):
     assert empty.count() == 0 and empty.schema == ESCALATION_SCHEMA
     with pytest.raises(Exception):
         avro_scan_dated(spark, scratch, "20240315", "_XFR").count()
+
+
+def test_missing_connectors_fail_clearly(spark):
+    from escalade.sources.documents import document_scan
+    from escalade.streaming.broker import kafka_source
+
+    with pytest.raises(Exception) as mongo:
+        document_scan(spark, "mongodb://localhost:1/db", "notes").count()
+    assert "mongodb" in str(mongo.value).lower()
+    with pytest.raises(Exception) as kafka:
+        kafka_source(spark, "localhost:1", "sr-events")
+    assert "kafka" in str(kafka.value).lower()
