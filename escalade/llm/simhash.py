@@ -19,7 +19,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from escalade.llm.tables import Workspace, connected_groups
@@ -77,16 +77,24 @@ def fingerprint(text: bytes, length: int) -> int:
     return int(np.packbits(votes * 2 > len(hashes), bitorder="little").view("<i8")[0])
 
 
+def _row_name() -> Column:
+    return F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+
+
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """``(doc_id, bits)`` for every row; null text counts as empty."""
+    """``(doc_id, doc, bits)`` for every row; null text counts as empty.
+
+    ``doc`` is a hash of id and text, which names the row.
+    """
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(1).cast(pa.large_binary())
             bits = np.fromiter((fingerprint(t.as_py() or b"", shingle_words) for t in texts), np.int64, len(texts))
-            yield pa.record_batch([batch.column(0), pa.array(bits)], ["doc_id", "bits"])
+            yield pa.record_batch([batch.column(0), batch.column(2), pa.array(bits)], ["doc_id", "doc", "bits"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(of_batches, "doc_id long, bits long")
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), _row_name().alias("doc"))
+    return rows.mapInArrow(of_batches, "doc_id long, doc long, bits long")
 
 
 def block_masks(rows: int, max_bits: int, shard_rows: int = SHARD_ROWS) -> list[int]:
@@ -191,12 +199,12 @@ def close_links(work: Workspace, prints: DataFrame, max_bits: int) -> DataFrame:
 
 
 def near_duplicate_documents(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """``(doc_id, bits, component_id)`` per row of ``docs``: its fingerprint and the smallest id it reaches.
+    """``(doc_id, doc, bits, top, component_id)`` per row of ``docs``: its fingerprint, group and smallest id in reach.
 
     Two fingerprints link at ``max_bits`` differing bits or fewer.  Texts without
     words, null included, share fingerprint zero and link like any others.  Rows
     that repeat an id stay, and count as one document.  A group in which every id
-    is null has a null component.  Other columns are ignored.
+    is null has a null component; ``top`` names every group.  Other columns are ignored.
     """
     work = Workspace(docs.sparkSession, "simhash")
     prints = work.save(fingerprints(docs, shingle_words))
@@ -206,9 +214,22 @@ def near_duplicate_documents(docs: DataFrame, shingle_words: int = 4, max_bits:
     tops = work.save(
         distinct.join(groups, "node", "left")
         .select("bits", F.coalesce("top", "node").alias("top"))
-        .select("bits", F.when(F.col("top") < _NAMELESS, F.col("top")).alias("component_id"))
+        .select("bits", "top", F.when(F.col("top") < _NAMELESS, F.col("top")).alias("component_id"))
     )
-    return prints.join(tops, "bits").select("doc_id", "bits", "component_id")
+    return prints.join(tops, "bits").select("doc_id", "doc", "bits", "top", "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
+    """The rows of ``docs`` that stay when each group keeps the document with the smallest id.
+
+    A null id comes after all others.  Of rows equal in id and text one stays.
+    """
+    found = near_duplicate_documents(docs, shingle_words, max_bits)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "doc")
+    kept = found.groupBy("top").agg(F.min(order)["doc"].alias("doc")).select("doc")
+    rows = docs.select(_row_name().alias("doc"), F.struct("*").alias("row")).join(kept, "doc", "left_semi")
+    one = F.row_number().over(Window.partitionBy("doc").orderBy("doc"))
+    return rows.withColumn("copy", one).where("copy = 1").select("row.*")
 
 
 def near_duplicate_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
