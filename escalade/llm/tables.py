@@ -37,6 +37,15 @@ class Workspace:
             if (path := getattr(table, "_table_path", None)) in self._made.values():
                 where = jvm.org.apache.hadoop.fs.Path(path)
                 where.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(where, True)
+        self.release()
+
+    def release(self) -> None:
+        """Let go of the shuffle files of finished steps.
+
+        Spark removes them once the driver's JVM has collected the plans that made
+        them, which by itself may come long after a step has been written.
+        """
+        self.spark._jvm.System.gc()
 
 
 def connected_groups(work: Workspace, links: DataFrame) -> DataFrame:
@@ -67,9 +76,7 @@ def connected_groups(work: Workspace, links: DataFrame) -> DataFrame:
             .distinct()
         )
         steps.append(step)
-        moved = work.save(moved)
-        work.drop(edges)
-        edges = moved
+        edges = work.save(moved)
     if not steps:
         return edges.select(F.col("a").alias("node"), F.col("b").alias("top"))
     found = steps[-1]
