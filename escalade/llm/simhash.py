@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from escalade.llm.tables import Workspace, connected_groups
+from escalade.llm.tables import Workspace, connected_groups, smallest_reached
 from escalade.session import read_table
 
 #: Rows of one shard that are compared in one piece; larger shards are split into pairs of parts.
@@ -144,15 +144,7 @@ def shard_links(values: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarr
     found: list[tuple[np.ndarray, np.ndarray]] = []
     _close_pairs(values, np.arange(len(values)), max_bits, found)
     a, b = (np.concatenate(side) for side in zip(*found))
-    top = np.arange(len(values))
-    while len(a):
-        low = np.minimum(top[a], top[b])
-        before = top.copy()
-        np.minimum.at(top, top[a], low)
-        np.minimum.at(top, top[b], low)
-        top = top[top]
-        if (top == before).all():
-            break
+    top = smallest_reached(len(values), a, b)
     moved = np.flatnonzero(top != np.arange(len(values)))
     return moved, top[moved]
 

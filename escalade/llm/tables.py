@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,3 +86,17 @@ def connected_groups(work: Workspace, links: DataFrame) -> DataFrame:
         found = work.save(step.join(later, "to", "left").select("node", F.coalesce("end", "to").alias("to")))
     tops = work.save(found.groupBy("to").agg(F.min("node").alias("top")))
     return work.save(found.join(tops, "to").select("node", "top"))
+
+
+def smallest_reached(rows: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``rows`` rows of one task, the smallest row that the pairs ``a, b`` connect it to."""
+    top = np.arange(rows)
+    while len(a):
+        before = top.copy()
+        low = np.minimum(top[a], top[b])
+        np.minimum.at(top, before[a], low)
+        np.minimum.at(top, before[b], low)
+        top = top[top]
+        if (top == before).all():
+            break
+    return top
