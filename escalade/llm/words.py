@@ -101,3 +101,11 @@ def sequence_hashes(words: np.ndarray, length: int) -> np.ndarray:
     sums = np.zeros(len(words) + 1, np.uint64)
     np.cumsum(words * power[: len(words)], out=sums[1:])
     return scrambled((sums[length:] - sums[:n]) * inverse[:n])
+
+
+def range_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each run of words from ``starts`` up to ``ends``, equal for equal runs."""
+    power, inverse = _word_powers.upto(len(words) + 1)
+    sums = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * power[: len(words)], out=sums[1:])
+    return scrambled((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
