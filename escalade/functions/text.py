@@ -34,4 +34,4 @@ def unsalt_key(c: Column | str, dtype: str | None = None) -> Column:
 def decimal_number(c: Column | str) -> Column:
     """Read plain decimal text such as ``12`` or ``12.0`` as a double; else NULL."""
     text = _col(c)
-    return F.when(text.rlike(r"^[+-]?\d+(\.\d+)?$"), text.try_cast("double"))
+    return F.when(text.rlike(r"\A[+-]?\d+(\.\d+)?\z"), text.try_cast("double"))

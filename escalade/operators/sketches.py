@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from escalade.session import cut_lineage
+
 _TOTAL = "__total"
 
 
@@ -70,8 +72,9 @@ def heavy_hitters(df: DataFrame, key: str, phi: float = 0.01, eps: float = 0.001
         raise ValueError("need 0 < eps < phi <= 1")
     k = math.ceil(1.0 / eps)
     summaries = misra_gries_summaries(df, key, k)
-    merged = summaries.groupBy(key).agg(
-        F.sum("cnt").alias("est_rows"), F.sum(_TOTAL).alias("__n")
+    # Written once and read twice, so the input is summarised in a single pass.
+    merged = cut_lineage(
+        summaries.groupBy(key).agg(F.sum("cnt").alias("est_rows"), F.sum(_TOTAL).alias("__n"))
     )
     # N is one number; it is joined to the at most k·tasks candidate keys as a literal.
     total = merged.where(F.col(key).isNull()).select("__n").first()

@@ -28,8 +28,6 @@ JOIN_STRATEGIES = {"broadcast": "broadcast", "merge": "merge", "sort_merge": "me
                    "shuffle_hash": "shuffle_hash"}
 # Largest dimension side a caller may pin to a broadcast join, in rows.
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
-# Smallest share a hot key may be defined by; bounds the hot-key list to 10,000 keys.
-MIN_HOT_SHARE = 1e-4
 _SALT = "__salt"
 
 
@@ -128,8 +126,8 @@ def hot_key_counts(
     construction; it is brought to the driver once and used as literals on
     both sides of a join, which guarantees both sides agree on it.
     """
-    if not (MIN_HOT_SHARE <= share <= 1):
-        raise ValueError(f"share must lie in [{MIN_HOT_SHARE}, 1]")
+    if not 0 < share <= 1:
+        raise ValueError("share must lie above 0 and at most at 1")
     key_cols = _keys(keys)
     total = df.count()
     threshold = share * total
@@ -327,14 +325,16 @@ def pinned_join(
 
     The hint goes on the right side.  A broadcast is only pinned after the
     right side is checked to hold at most ``max_broadcast_rows`` rows;
-    beyond that the join falls back to a sort-merge join, which any size
-    survives.  The rows never depend on the strategy.
+    beyond that the call fails and names the other strategies, which any
+    size survives.  The rows never depend on the strategy.
     """
     if strategy not in JOIN_STRATEGIES:
         raise ValueError(f"unknown join strategy {strategy!r}")
     hint = JOIN_STRATEGIES[strategy]
     if hint == "broadcast" and not fits_broadcast(right, max_broadcast_rows):
-        hint = "merge"
+        raise ValueError(
+            f"the right side has more than {max_broadcast_rows} rows, too many to broadcast; use 'merge' or 'shuffle_hash'"
+        )
     pairs = _pairs(keys)
     aligned = _align_dim_keys(right, pairs)
     return left.join(aligned.hint(hint), [lk for lk, _ in pairs], how)

@@ -31,8 +31,6 @@ def escalation_archive_write(history: DataFrame, path: str) -> DataFrame:
 
 
 def escalation_archive_write_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archive every export row partitioned by export day; the second write replaces the first."""
+    """Archive every export row partitioned by export day; another write to the same path replaces the archive."""
     path = run_dir(spark, "escalation_archive")
-    history = read_table(spark, tables_dir, "escalations")
-    escalation_archive_write(history, path)
-    return escalation_archive_write(history, path)
+    return escalation_archive_write(read_table(spark, tables_dir, "escalations"), path)

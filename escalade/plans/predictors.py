@@ -144,8 +144,8 @@ def request_labels(notes: DataFrame) -> DataFrame:
     recorded = notes.where(F.col("SR_Num").isNotNull() & F.col("Root_Cause").isNotNull()
                            & ~F.trim(F.col("Root_Cause")).isin(*NO_CAUSE))
     votes = recorded.groupBy("SR_Num", "Root_Cause").agg(F.count(F.lit(1)).alias("n"))
-    order = F.struct(F.col("n"), F.lit(0) - F.length("Root_Cause"), F.col("Root_Cause"))
-    best = votes.groupBy("SR_Num").agg(F.max_by("Root_Cause", order).alias("root_cause"))
+    order = F.struct(F.lit(0) - F.col("n"), F.col("Root_Cause"))
+    best = votes.groupBy("SR_Num").agg(F.min_by("Root_Cause", order).alias("root_cause"))
     return best
 
 

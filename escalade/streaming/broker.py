@@ -12,6 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
     BinaryType,
     IntegerType,
     LongType,
@@ -38,10 +39,8 @@ RECORD_ID = ("topic", "partition", "offset")
 # Fields of a ticket event; read as text first so that a field of an
 # unexpected JSON type never makes the whole record unreadable.
 EVENT_FIELDS = ("sr_num", "event_time", "type", "status", "group", "minutes", "severity")
-_CORRUPT = "_corrupt_record"
-_TEXT_SCHEMA = StructType(
-    [StructField(f, StringType(), True) for f in EVENT_FIELDS] + [StructField(_CORRUPT, StringType(), True)]
-)
+_EVENTS = ArrayType(StructType([StructField(f, StringType(), True) for f in EVENT_FIELDS]))
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 DECODED_COLUMNS = ("topic", "partition", "offset", "broker_time", "sr_num", "event_time", "type",
                    "status", "group", "minutes", "severity")
@@ -83,11 +82,14 @@ def file_source(
 
 
 def _parsed(records: DataFrame) -> DataFrame:
-    text = F.decode(F.col("value"), "UTF-8")
-    j = F.from_json(text, _TEXT_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
-    return records.withColumn("__j", j).withColumn(
-        "__good", F.col("__j").isNotNull() & F.col(f"__j.{_CORRUPT}").isNull()
-    )
+    """Add the event ``__j`` and whether the value is valid UTF-8 that holds one JSON object and nothing else.
+
+    As the only element of an array, text after the object or a second object shows.
+    """
+    text = F.try_validate_utf8(F.col("value").cast("string"))
+    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), _EVENTS, _STRICT_JSON)
+    one = F.when(F.size(found) == 1, F.get(found, 0))
+    return records.withColumn("__j", one).withColumn("__good", F.col("__j").isNotNull())
 
 
 def decode_ticket_events(records: DataFrame, keep_bad: bool = False) -> DataFrame:
@@ -104,7 +106,7 @@ def decode_ticket_events(records: DataFrame, keep_bad: bool = False) -> DataFram
     cols = [
         "topic", "partition", "offset", F.col("timestamp").alias("broker_time"),
         F.col(j + "sr_num").alias("sr_num"),
-        parse_iso_timestamp(F.col(j + "event_time")).alias("event_time"),
+        parse_iso_timestamp(F.col(j + "event_time"), any_fraction=True).alias("event_time"),
         F.col(j + "type").alias("type"),
         F.col(j + "status").alias("status"),
         F.col(j + "group").alias("group"),
