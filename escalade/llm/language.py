@@ -7,7 +7,7 @@ temperature fitted on documents the training did not see makes the winning
 probability an honest confidence.
 
 Document frequencies cover every labelled row.  Only the regression itself is
-fitted on a bounded sample, ``SAMPLE_PER_LANGUAGE`` rows of each language.
+fitted on a bounded sample, about ``SAMPLE_PER_LANGUAGE`` texts of each language.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from escalade.session import read_table
@@ -27,6 +27,7 @@ NGRAM_LENGTHS = (1, 2, 3)
 SAMPLE_PER_LANGUAGE = 500
 UNDETERMINED = "und"
 _PIECE = 1 << 18
+_DRAWS = 1_000_003
 
 
 def ngram_counts(text: str) -> np.ndarray:
@@ -129,10 +130,13 @@ def fit_language_model(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGU
     frequency[counted.feature] = counted.docs
     idf = np.log((1 + frequency[-1]) / (1 + frequency[:-1])) + 1
 
-    # The sample: the rows of smallest hash per language, sent to the driver as sparse counts.
+    # The sample: distinct texts whose hash lies below a threshold, set by the rows of their
+    # language (one number each).  They go to the driver as sparse counts.
     hashed = labelled.withColumn("hash", F.xxhash64("text"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
-    chosen = hashed.select("lang", "hash").withColumn("place", place).where(F.col("place") <= per_language).select("lang", "hash").distinct()
+    sizes = [F.lit(x) for row in labelled.groupBy("lang").count().collect() for x in (row.lang, float(row["count"]))]
+    if not sizes:
+        return LanguageModel([], idf, np.zeros((FEATURES, 0)), np.zeros(0))
+    drawn = F.pmod("hash", F.lit(_DRAWS)) * F.create_map(*sizes)[F.col("lang")] < per_language * _DRAWS
 
     def sparse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,11 +144,9 @@ def fit_language_model(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGU
             used = [np.flatnonzero(c) for c in counts]
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array([u.tolist() for u in used], pa.list_(pa.int32())), pa.array([c[u].tolist() for c, u in zip(counts, used)], pa.list_(pa.int64()))], ["lang", "hash", "features", "counts"])
 
-    picked = hashed.join(chosen, ["lang", "hash"]).dropDuplicates(["lang", "hash"]).select("lang", "hash", "text")
+    picked = hashed.where(drawn).dropDuplicates(["lang", "hash"]).select("lang", "hash", "text")
     sample = picked.mapInArrow(sparse, "lang string, hash long, features array<int>, counts array<long>").toPandas().sort_values(["hash", "lang"])
     languages = sorted(sample.lang.unique())
-    if not languages:
-        return LanguageModel([], idf, np.zeros((FEATURES, 0)), np.zeros(0))
     labels = sample.lang.map({name: i for i, name in enumerate(languages)}).to_numpy()
     rows = []
     for features, counts in zip(sample.features, sample["counts"]):
