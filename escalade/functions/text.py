@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 
 def _col(c: Column | str) -> Column:
@@ -35,3 +36,13 @@ def decimal_number(c: Column | str) -> Column:
     """Read plain decimal text such as ``12`` or ``12.0`` as a double; else NULL."""
     text = _col(c)
     return F.when(text.rlike(r"\A[+-]?\d+(\.\d+)?\z"), text.try_cast("double"))
+
+
+def json_object(text: Column, fields: StructType) -> Column:
+    """The fields of a text that holds one JSON object and nothing else; NULL for any other text.
+
+    As the only element of an array, text after the object or a second object shows.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(fields), strict)
+    return F.when(F.size(found) == 1, F.get(found, 0))

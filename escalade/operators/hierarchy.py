@@ -20,7 +20,6 @@ def resolve_roots(
     nodes: DataFrame,
     node: str = "account_id",
     parent: str = "parent_account_id",
-    max_rounds: int = 64,
 ) -> DataFrame:
     """``(node, root_<node>, depth)`` for every row of ``nodes`` (ids unique).
 
@@ -40,7 +39,7 @@ def resolve_roots(
     )
     state = cut_lineage(state)
     unresolved = None
-    for _ in range(max_rounds):
+    while True:
         nxt = state.select(
             F.col("id").alias("ptr"),
             F.col("ptr").alias("ptr2"),

@@ -8,7 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from escalade.functions.timestamps import parse_month_first_date
-from escalade.operators.skew import hot_key_salted_join
+from escalade.operators.skew import replicate_dimension
+
+#: Tasks over which the rows of one key are spread.
+SALT_BUCKETS = 10
 
 
 def _col(c: Column | str) -> Column:
@@ -63,59 +66,32 @@ def latest_per_key(
     df: DataFrame,
     keys: str | Sequence[str],
     version: Column | str,
-    method: str = "auto",
-    hot_share: float = 0.01,
+    buckets: int = SALT_BUCKETS,
+    salt_col: str | None = None,
 ) -> DataFrame:
     """Keep every row at its key's greatest version, ties and repeated rows included.
 
-    Rows with a NULL key or NULL version are dropped first (an equality
-    join with the per-key maximum would never match them).  ``version`` is
+    Rows with a NULL key or NULL version are dropped first.  ``version`` is
     compared as given: raw text compares as text, so malformed text that
     sorts highest wins.
 
-    ``method="window"``: ``rank() == 1`` over a window lets Spark insert a
-    partial window-group limit before the shuffle, so every map task
-    forwards only its own top-ranked rows per key.  A key holding a large
-    share of all rows, spread over many versions, therefore ships a handful
-    of rows, and the table is scanned once.
-
-    ``method="join"``: the per-key maximum is joined back on key and
-    version, salting the (key, version) groups that hold at least
-    ``hot_share`` of the rows, each over as many buckets as its size needs.  This is the plan for a group of tied or
-    repeated latest rows so large that one window task would hold it.
+    Rows are ranked within key and salt, where the salt follows the input
+    partition.  The rank limit already runs before the shuffle, so a key with
+    many versions ships a handful of rows, and a key with many tied latest
+    rows spreads over ``buckets`` tasks.  What is left is compared with the
+    key's maximum, which comes from a pass over key and version only.
 
-    ``method="auto"`` (default) first measures the largest (key, version)
-    group in one narrow, pre-aggregated pass, and takes the join plan only
-    when that group is hot.
+    ``salt_col`` keeps the salt under that name, for a next join on the same key.
     """
     key_cols = _keys(keys)
-    version_col = _col(version)
-    cond = version_col.isNotNull()
-    for k in key_cols:
-        cond = cond & F.col(k).isNotNull()
-    rows = df.where(cond)
-    if method not in ("auto", "window", "join"):
-        raise ValueError(f"unknown method {method!r}")
-    if not isinstance(version, str):
-        if method == "join":
-            raise ValueError("method='join' needs the version as a column name")
-        method = "window"
-    if method == "auto":
-        groups = rows.groupBy(*key_cols, version).agg(F.count(F.lit(1)).alias("__n"))
-        sizes = groups.agg(F.sum("__n").alias("total"), F.max("__n").alias("top")).first()
-        hot_group = bool(sizes["total"]) and sizes["top"] >= hot_share * sizes["total"]
-        method = "join" if hot_group else "window"
-    if method == "join":
-        best = rows.groupBy(*key_cols).agg(F.max(version).alias(version))
-        joined = hot_key_salted_join(rows, best, [*key_cols, version], buckets=None, share=hot_share, how="inner")
-        return joined.select(*df.columns)
-    rank_name = "__latest_rank"
-    window = Window.partitionBy(*key_cols).orderBy(version_col.desc())
-    return (
-        rows.withColumn(rank_name, F.rank().over(window))
-        .where(F.col(rank_name) == 1)
-        .drop(rank_name)
-    )
+    salt = salt_col or "__salt"
+    rows = df.withColumn("__version", _col(version)).dropna(subset=[*key_cols, "__version"])
+    best = rows.groupBy(*key_cols).agg(F.max("__version").alias("__best"))
+    salted = rows.withColumn(salt, F.pmod(F.spark_partition_id(), F.lit(buckets)))
+    window = Window.partitionBy(*key_cols, salt).orderBy(F.col("__version").desc())
+    leading = salted.withColumn("__rank", F.rank().over(window)).where("__rank = 1")
+    latest = leading.join(replicate_dimension(best, buckets, salt), [*key_cols, salt]).where("__version >= __best")
+    return latest.select(*df.columns, *([salt_col] if salt_col else []))
 
 
 def left_enrich(

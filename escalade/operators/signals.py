@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from escalade.functions.text import json_object
+
 SIGNAL_COLUMNS = ("pipeline", "run_id", "seq", "kind", "subject", "value", "detail")
 
 _NUM = r"([0-9]+(?:\.[0-9]+)?)"
@@ -130,7 +132,7 @@ def event_log_signals(events: DataFrame) -> DataFrame:
     change.
     """
     parsed = events.select(
-        "app_id", "line_no", F.from_json(F.col("event"), EVENT_SCHEMA).alias("e")
+        "app_id", "line_no", json_object(F.col("event"), EVENT_SCHEMA).alias("e")
     ).where(F.col("e.Event").isNotNull())
     ev = F.col("e.Event")
     apps = parsed.groupBy("app_id").agg(

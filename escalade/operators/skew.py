@@ -181,6 +181,8 @@ def hot_key_salted_join(
 ) -> DataFrame:
     """Salt only the hot keys: cold rows keep bucket 0 and one dimension copy.
 
+    Rows without a key, which only left and anti joins keep, are spread over all partitions.
+
     The rows equal the plain join of the same type for any ``share`` and
     ``buckets``.  Hot keys are found on the fact side with ``hot_key_counts``
     unless the caller passes them as ``hot``.  ``buckets=None`` sizes each
@@ -198,18 +200,21 @@ def hot_key_salted_join(
         counts = dict(found)
         hot = list(counts)
     dim_aligned = _align_dim_keys(dim, pairs)
-    if not hot or buckets == 1:
+    if buckets == 1 or not hot and how.lower() in ("inner", "left_semi", "semi", "leftsemi"):
         return fact.join(dim_aligned, fact_keys, how)
+    width = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if buckets is None:
-        if not counts:
+        if hot and not counts:
             found, total = hot_key_counts(fact, fact_keys, share)
             counts = dict(found)
-        width = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         per_key = {key: buckets_for(counts.get(key, 0), total, width) for key in hot}
     else:
         per_key = {key: buckets for key in hot}
     hash_salt = F.xxhash64(F.lit(seed), *_hashable(fact, by))
-    fact_salt, dim_copies = F.lit(0), F.array(F.lit(0))
+    # A NULL key matches nothing, so its rows may go anywhere.
+    no_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in fact_keys])
+    fact_salt = F.when(no_key, F.pmod(hash_salt, F.lit(width)).cast("int")).otherwise(F.lit(0))
+    dim_copies = F.array(F.lit(0))
     for n in sorted(set(per_key.values())):
         group = [key for key, b in per_key.items() if b == n]
         fact_salt = F.when(_is_hot(fact, fact_keys, group), F.pmod(hash_salt, F.lit(n)).cast("int")).otherwise(fact_salt)

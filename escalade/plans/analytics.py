@@ -59,17 +59,18 @@ def reescalation_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_requests_by_account_job(
-    spark: SparkSession, tables_dir: str, rsd: float = 0.01
+    spark: SparkSession, tables_dir: str, register_bits: int = 14
 ) -> DataFrame:
-    """HyperLogLog++ estimate of distinct requests per raw Account text.
+    """HyperLogLog estimate of distinct requests per raw Account text.
 
-    Each group keeps a fixed-size register array (about 16 KB at 1% error),
+    The sketch of a small group lists its values and is all but exact; that of a
+    large one has ``2 ** register_bits`` registers (an error of about 1%),
     however many rows or requests it holds.
     """
     return (
         _escalations(spark, tables_dir)
         .groupBy("Account")
-        .agg(F.approx_count_distinct("SR_Num", rsd).alias("est_requests"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("SR_Num", register_bits)).alias("est_requests"))
     )
 
 

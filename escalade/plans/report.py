@@ -3,8 +3,8 @@ its notes, cleaned times, recoded status and an audit stamp (53 columns).
 
 Plan shape: the latest rows are chosen with a ranking window whose partial
 limit runs before the shuffle (see ``latest_per_key``); the surviving rows
-are already hash-partitioned by request key, so the notes join only
-shuffles the notes side.  All cleaning is built-in expressions in one
+keep their salt for the notes join, so a request with very many latest rows
+stays spread over several tasks.  All cleaning is built-in expressions in one
 projection.
 """
 
@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from escalade.functions.timestamps import audit_timestamp, clean_timestamp, parse_month_first_date
-from escalade.operators.records import fill_defaults, latest_per_key, left_enrich, recode_status
+from escalade.operators.records import SALT_BUCKETS, fill_defaults, latest_per_key, left_enrich, recode_status
+from escalade.operators.skew import replicate_dimension
 from escalade.schema import CLEANED_TIME_COLUMNS, ESCALATION_SCHEMA, NOTE_DEFAULTS, REPORT_COLUMNS
 from escalade.session import read_table
 from escalade.sources.avro import avro_scan_dated
@@ -57,8 +58,9 @@ def escalation_report(
     * note defaults: NULL becomes ``''`` or ``'NA'``;
     * audit stamp: ``as_of`` or the query's start time.
     """
-    latest = latest_per_key(history, spec.key, spec.version)
-    enriched = left_enrich(latest, notes, spec.key, list(spec.note_defaults))
+    latest = latest_per_key(history, spec.key, spec.version, salt_col="__salt")
+    copies = replicate_dimension(notes.select(spec.key, *spec.note_defaults), SALT_BUCKETS, "__salt")
+    enriched = left_enrich(latest, copies, [spec.key, "__salt"], list(spec.note_defaults))
     enriched = fill_defaults(enriched, spec.note_defaults)
     derived = {name: clean_timestamp(F.col(name)) for name in spec.cleaned}
     derived[spec.status] = recode_status(F.col(spec.status))

@@ -2,19 +2,19 @@
 the account master and written as a Parquet table.
 
 Adaptive planning re-plans joins and partition counts at run time; for a
-job whose runs must behave the same every day it is switched off for this
-job only, with a fixed shuffle partition count, and the caller's settings
-are restored afterwards.  The write runs inside that scope, because plans
-read the settings when they execute.
+job whose runs must behave the same every day it is switched off, with a
+fixed shuffle partition count, in a session that only this job uses.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from escalade.functions.timestamps import cleaned_date
-from escalade.session import read_table, run_dir, scoped_conf
+from escalade.session import read_table, run_dir
 from escalade.sources.tables import table_write
 
 ROLLUP_COLUMNS = ("Account", "escalation_date", "escalations", "requests", "account_id", "region", "tier")
@@ -34,45 +34,35 @@ def account_rollup(history: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def static_plan_pipeline(
     spark: SparkSession,
-    build,
+    build: Callable[[SparkSession], DataFrame],
     out_path: str,
     shuffle_partitions: int | None = None,
     extra_conf: dict | None = None,
 ) -> DataFrame:
-    """Run ``build()`` and write its result with adaptive planning off, then read it back.
+    """Write the result of ``build(session)`` with adaptive planning off, then read it back.
 
-    ``build`` returns the DataFrame to write; it is planned and executed
-    inside the scope.  ``shuffle_partitions`` fixes every shuffle's width
-    (default: the session's configured count, used as is instead of being
-    coalesced at run time).  The caller's settings are restored even on
-    failure.
+    ``session`` belongs to this job alone, so other jobs of the application keep
+    their settings while it runs.  ``build`` must read its inputs through it.
+    ``shuffle_partitions`` fixes every shuffle's width (default: the caller's
+    configured count, used as is instead of being coalesced at run time).
     """
+    own = spark.newSession()
     width = shuffle_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     conf = {
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.shuffle.partitions": str(width),
+        "spark.sql.session.timeZone": spark.conf.get("spark.sql.session.timeZone"),
     }
-    conf.update(extra_conf or {})
-    with scoped_conf(spark, conf):
-        table_write(build(), out_path, mode="overwrite")
+    for key, value in (conf | (extra_conf or {})).items():
+        own.conf.set(key, value)
+    table_write(build(own), out_path, mode="overwrite")
     return spark.read.parquet(out_path)
 
 
-def account_escalation_rollup(
-    spark: SparkSession,
-    history: DataFrame,
-    accounts: DataFrame,
-    out_path: str,
-    shuffle_partitions: int | None = None,
-) -> DataFrame:
-    return static_plan_pipeline(
-        spark, lambda: account_rollup(history, accounts), out_path, shuffle_partitions
-    )
-
-
 def account_escalation_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily per-account totals enriched from the account master, written with a static plan."""
-    out = run_dir(spark, "account_escalation_rollup")
-    return account_escalation_rollup(
-        spark, read_table(spark, tables_dir, "escalations"), read_table(spark, tables_dir, "accounts"), out
+    return static_plan_pipeline(
+        spark,
+        lambda own: account_rollup(read_table(own, tables_dir, "escalations"), read_table(own, tables_dir, "accounts")),
+        run_dir(spark, "account_escalation_rollup"),
     )

@@ -12,7 +12,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    ArrayType,
     BinaryType,
     IntegerType,
     LongType,
@@ -22,6 +21,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from escalade.functions.text import json_object
 from escalade.functions.timestamps import parse_iso_timestamp
 
 # Columns of a broker record, as the Kafka source delivers them.
@@ -39,8 +39,7 @@ RECORD_ID = ("topic", "partition", "offset")
 # Fields of a ticket event; read as text first so that a field of an
 # unexpected JSON type never makes the whole record unreadable.
 EVENT_FIELDS = ("sr_num", "event_time", "type", "status", "group", "minutes", "severity")
-_EVENTS = ArrayType(StructType([StructField(f, StringType(), True) for f in EVENT_FIELDS]))
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_EVENT = StructType([StructField(f, StringType(), True) for f in EVENT_FIELDS])
 
 DECODED_COLUMNS = ("topic", "partition", "offset", "broker_time", "sr_num", "event_time", "type",
                    "status", "group", "minutes", "severity")
@@ -82,14 +81,9 @@ def file_source(
 
 
 def _parsed(records: DataFrame) -> DataFrame:
-    """Add the event ``__j`` and whether the value is valid UTF-8 that holds one JSON object and nothing else.
-
-    As the only element of an array, text after the object or a second object shows.
-    """
+    """Add the event ``__j`` and whether the value is valid UTF-8 that holds one JSON object and nothing else."""
     text = F.try_validate_utf8(F.col("value").cast("string"))
-    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), _EVENTS, _STRICT_JSON)
-    one = F.when(F.size(found) == 1, F.get(found, 0))
-    return records.withColumn("__j", one).withColumn("__good", F.col("__j").isNotNull())
+    return records.withColumn("__j", json_object(text, _EVENT)).withColumn("__good", F.col("__j").isNotNull())
 
 
 def decode_ticket_events(records: DataFrame, keep_bad: bool = False) -> DataFrame:

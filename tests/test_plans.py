@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from escalade.operators.records import latest_per_key
 from escalade.plans.report import escalation_report_job, last_activity
-from escalade.plans.rollup import account_escalation_rollup, account_rollup, static_plan_pipeline
+from escalade.plans.rollup import account_rollup, static_plan_pipeline
 from escalade.session import scoped_conf
 
 
@@ -28,32 +28,31 @@ def test_latest_rows_limit_runs_before_the_shuffle(spark, tables):
     plan = formatted(latest_per_key(history, "SR_Num", "Date_Time_of_Escalation"))
     head = plan.split("\n\n")[0]
     assert head.index("Exchange") < head.rindex("WindowGroupLimit")
-    assert head.count("Scan parquet") == 1
+    assert head.count("Scan parquet") == 2
+    assert "ReadSchema: struct<SR_Num:string,Date_Time_of_Escalation:string>" in plan
 
 
 def test_report_has_no_python_evaluation(spark, tables):
     plan = formatted(escalation_report_job(spark, tables, as_of="2024-07-01 00:00:00"))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert plan.split("\n\n")[0].count("Scan parquet") == 2
+    assert plan.split("\n\n")[0].count("Scan parquet") == 3
 
 
-def test_rollup_runs_without_adaptive_planning_and_restores_settings(spark, tables, scratch):
-    before = {k: spark.conf.get(k, None) for k in ("spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions")}
-    history = spark.read.parquet(f"{tables}/escalations.parquet")
-    accounts = spark.read.parquet(f"{tables}/accounts.parquet")
+def test_rollup_plans_statically_in_a_session_of_its_own(spark, tables, scratch):
     seen = {}
 
-    def build():
-        df = account_rollup(history, accounts)
+    def build(session):
+        df = account_rollup(session.read.parquet(f"{tables}/escalations.parquet"), session.read.parquet(f"{tables}/accounts.parquet"))
         seen["plan"] = formatted(df)
+        seen["elsewhere"] = spark.conf.get("spark.sql.adaptive.enabled")
         return df
 
+    before = spark.conf.get("spark.sql.adaptive.enabled")
     out = static_plan_pipeline(spark, build, f"{scratch}/rollup", shuffle_partitions=16)
     assert "AdaptiveSparkPlan" not in seen["plan"]
-    assert {k: spark.conf.get(k, None) for k in before} == before
-    on = account_rollup(history, accounts)
+    assert seen["elsewhere"] == before == spark.conf.get("spark.sql.adaptive.enabled")
+    on = account_rollup(spark.read.parquet(f"{tables}/escalations.parquet"), spark.read.parquet(f"{tables}/accounts.parquet"))
     assert sorted(map(tuple, out.collect()), key=str) == sorted(map(tuple, on.collect()), key=str)
-    assert account_escalation_rollup(spark, history, accounts, f"{scratch}/r2").count() == out.count()
 
 
 def test_scoped_conf_unsets_what_was_unset(spark):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import collections
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from escalade.operators.records import (
 from escalade.plans import reference_sql
 from escalade.plans.report import escalation_report, escalation_report_job
 from escalade.schema import ESCALATION_COLUMNS, REPORT_COLUMNS
+from escalade.session import scoped_conf
 from tests.helpers import assert_same_rows
 
 # Made-up history rows covering ties, NULL keys and versions, and junk text.
@@ -110,21 +113,25 @@ def test_report_matches_reference_sql(spark, tables):
     assert spark.catalog.tableExists("escalations") and spark.catalog.tableExists("request_notes")
 
 
-def test_window_and_self_join_agree(spark, tables):
-    history = spark.read.parquet(f"{tables}/escalations.parquet")
-    window = latest_per_key(history, "SR_Num", "Date_Time_of_Escalation")
-    joined = latest_per_key(history, "SR_Num", "Date_Time_of_Escalation", method="join")
-    assert sorted(map(tuple, window.collect()), key=str) == sorted(map(tuple, joined.collect()), key=str)
-
-
-def test_hot_group_of_tied_copies_takes_the_salted_join(spark):
-    # Made-up rows: one request's latest row repeated 400 times, plus ordinary requests.
-    rows = [("HOT", "2024-01-02 09\\:00\\:00", "Open")] * 400 + [("HOT", "2024-01-01 09\\:00\\:00", "Open")] * 50
-    rows += [(f"R{i}", f"2024-01-0{1 + i % 5} 09\\:00\\:00", "Open") for i in range(200)]
-    history = history_df(spark, rows)
-    auto = latest_per_key(history, "SR_Num", "Date_Time_of_Escalation")
-    window = latest_per_key(history, "SR_Num", "Date_Time_of_Escalation", method="window")
-    assert sorted(map(tuple, auto.collect()), key=str) == sorted(map(tuple, window.collect()), key=str)
-    assert auto.where("SR_Num = 'HOT'").count() == 400
-    plan = auto._jdf.queryExecution().optimizedPlan().toString()
-    assert "Window" not in plan and "Generate" in plan
+def test_latest_rows_equal_brute_force_on_tables(spark, tables):
+    rows = [tuple(r) for r in spark.read.parquet(f"{tables}/escalations.parquet").select("SR_Num", "Date_Time_of_Escalation", "source_path").collect()]
+    best = {}
+    for key, version, _ in rows:
+        if key is not None and version is not None:
+            best[key] = max(best.get(key, ""), version)
+    history = spark.createDataFrame(rows, "SR_Num string, Date_Time_of_Escalation string, source_path string")
+    got = latest_per_key(history, "SR_Num", F.col("Date_Time_of_Escalation"))
+    assert sorted(map(tuple, got.collect())) == sorted(r for r in rows if r[0] in best and r[1] == best[r[0]])
+
+
+def test_tied_latest_rows_of_one_key_spread_over_tasks(spark):
+    # Made-up rows: one request's latest row repeated 800 times, plus ordinary requests.
+    rows = [("HOT", "2024-01-02", "Open")] * 800 + [("HOT", "2024-01-01", "Open")] * 50
+    rows += [(f"R{i}", f"2024-01-0{1 + i % 5}", "Open") for i in range(200)]
+    history = spark.createDataFrame(rows, "k string, v string, s string").repartition(20, "k", F.rand(1))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "40"}
+    with scoped_conf(spark, settings):
+        got = latest_per_key(history, "k", "v").select("k", F.spark_partition_id().alias("task")).collect()
+    assert len(got) == 1000
+    tasks = collections.Counter(r.task for r in got if r.k == "HOT")
+    assert len(tasks) >= 5 and max(tasks.values()) <= 400
