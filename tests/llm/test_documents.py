@@ -6,7 +6,7 @@ import pytest
 
 from escalade.llm.decontamination import contaminated_documents
 from escalade.llm.language import fit_language_model, identify_languages
-from escalade.llm.line_dedup import dedup_lines
+from escalade.llm.line_dedup import dedup_lines, edits_within
 from escalade.llm.mixing import mix
 from escalade.llm.passages import SuffixAutomaton, remove_repeated_passages
 from escalade.llm.scoring import score_documents
@@ -181,3 +181,12 @@ def test_model_beats_single_words_on_unseen_text(spark):
     assert rows[60].n_tokens == 1 and rows[60].train_tokens == 40 * 81
     unseen = rows[63]
     assert (unseen.n_tokens, unseen.n_known) == (2, 1)
+
+
+def test_edits_of_long_lines_are_counted_up_to_the_allowance(spark):
+    long = "word " * 500
+    rows = [("abcd", "abxd", 1, True), ("abcd", "abxd", 0, False), (long, long[:-1] + "x", 1, True), (long, "x" + long[1:-1] + "x", 1, False)]
+    rows += [("a" * 1500, "b" * 1500, 1500, True), ("a" * 1500, "b" * 1500, 1499, False), (long, long, 0, True), ("a" * 100, "a" * 40, 60, True), ("a" * 100, "a" * 40, 59, False)]
+    table = spark.createDataFrame(rows, "a string, b string, allowed int, expected boolean")
+    got = table.select(edits_within(F.col("a"), F.col("b"), F.col("allowed")), "expected").collect()
+    assert [r[0] for r in got] == [r[1] for r in got]
