@@ -93,6 +93,24 @@ def test_stream_sql_job_from_json_spec(spark, tables, scratch):
     assert got == expected
 
 
+def test_job_from_spec_file_joins_lookup_tables(spark, tables):
+    got = {tuple(r) for r in jobs.stream_account_activity_job(spark, tables).collect()}
+    events = decode_ticket_events(records(spark, tables)).dropDuplicates(["topic", "partition", "offset"])
+    escalations, accounts = (spark.read.parquet(f"{tables}/{name}.parquet") for name in ("escalations", "accounts"))
+    requests: dict = {}
+    for r in escalations.select("SR_Num", "Account").distinct().collect():
+        requests.setdefault(r.SR_Num, set()).add(r.Account)
+    totals: dict = {}
+    for event in events.where("sr_num IS NOT NULL").collect():
+        for name in requests.get(event.sr_num, ()):
+            total = totals.setdefault(name, [0, 0, 0])
+            total[0] += 1
+            total[1] += event.type == "escalation"
+            total[2] += (event.minutes or 0) if event.type == "time_logged" else 0
+    assert got == {(a.account_id, a.tier, *totals[a.account_name]) for a in accounts.collect() if a.account_name and a.account_name in totals}
+    assert got
+
+
 def test_empty_stream_gives_empty_tables(spark, scratch):
     os.makedirs(f"{scratch}/source")
     source = file_source(spark, f"{scratch}/source")
