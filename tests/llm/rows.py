@@ -18,3 +18,13 @@ def sentences(seed: int, count: int, words: int) -> list[str]:
     pick = random.Random(seed)
     vocabulary = ["".join(pick.choices("abcdefghij", k=pick.randint(2, 7))) for _ in range(400)]
     return [" ".join(pick.choices(vocabulary, k=words)) for _ in range(count)]
+
+
+def edits(a: str, b: str) -> int:
+    """The edit distance of two texts."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        before, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
+    return row[-1]

@@ -14,7 +14,7 @@ from escalade.llm.simhash import block_masks, drop_near_duplicates, near_duplica
 from escalade.llm.token_counts import PieceCounter, count_tokens
 from pyspark.sql import functions as F
 
-from .rows import documents, sentences
+from .rows import documents, edits, sentences
 
 ODD = [None, "", " \t\n", "one", "12 34 !!", "x" * 5000]
 
@@ -87,7 +87,21 @@ def test_line_dedup_keeps_the_first_of_equal_and_near_lines(spark):
     found = {r.doc_id: (r.text, r.lines_removed) for r in dedup_lines(documents(spark, texts)).collect()}
     assert found[0] == (texts[0], 0) and found[1] == ("second\n\n12", 1) and found[4] == ("", 1)
     assert found[2] == (long, 0) and found[5] == (None, 0) and found[6] == ("", 0)
-    assert found[3][0] in ("third", texts[3])  # near lines meet if their fingerprints are close
+    assert found[3] == ("third", 1)
+
+
+def test_lines_with_replaced_words_go(spark):
+    # Made-up lines of 10 to 80 words, each with a copy in which up to a tenth of the words is another.
+    lines = [line for i, words in enumerate((10, 20, 40, 80)) for line in sentences(20 + i, 50, words)]
+    copies = []
+    for line in lines:
+        words = line.split()
+        words[3::10] = ["other"] * len(words[3::10])
+        copies.append(" ".join(words))
+    found = {r.doc_id: r.lines_removed for r in dedup_lines(documents(spark, lines + copies)).collect()}
+    near = [i for i, (a, b) in enumerate(zip(lines, copies)) if edits(a, b) <= 0.2 * max(len(a), len(b))]
+    assert len(near) > 150 and sum(found[len(lines) + i] for i in near) >= 0.98 * len(near)
+    assert not any(found[i] for i in range(len(lines)))
 
 
 def test_contained_items_match_brute_force(spark):
