@@ -204,3 +204,14 @@ def test_edits_of_long_lines_are_counted_up_to_the_allowance(spark):
     table = spark.createDataFrame(rows, "a string, b string, allowed int, expected boolean")
     got = table.select(edits_within(F.col("a"), F.col("b"), F.col("allowed")), "expected").collect()
     assert [r[0] for r in got] == [r[1] for r in got]
+
+
+def test_text_put_into_a_long_line_counts_once(spark):
+    # Made-up lines: one of 5,000 characters or so, and the same with a sentence put in or left out.
+    long, extra = sentences(30, 1, 1000)[0], sentences(31, 1, 20)[0] + " "
+    n, half = len(extra), len(long) // 2
+    changed = [extra + long, long[:half] + extra + long[half:], long[n:], long[:half] + long[half + n :], extra + long[:half] + long[half + n :]]
+    rows = [(x, y, n * (1 + (text is changed[-1]))) for text in changed for x, y in ((long, text), (text, long))]
+    table = spark.createDataFrame(rows, "a string, b string, n int")
+    got = table.select(edits_within(F.col("a"), F.col("b"), F.col("n") + 60).alias("near"), edits_within(F.col("a"), F.col("b"), F.col("n") / 4).alias("nearer")).collect()
+    assert all(r.near and not r.nearer for r in got)
