@@ -10,6 +10,11 @@ with.  Equal segments are settled by their smallest document.  Segments that sha
 a key but differ are the reference shards: a suffix automaton is built over each
 shard's segments, document by document, and every next segment is streamed through
 it; where the match reaches ``length`` words, a repeated window ends.
+
+A key that very many differing segments share, as when a common passage shorter than a
+window stands in different surroundings, would make too large a shard.  Its windows
+are dealt out again by the hash of all their words, and the smallest document of
+each is found by an aggregation, so no task holds them together.
 """
 
 from __future__ import annotations
@@ -25,6 +30,9 @@ from escalade.llm.tables import Workspace
 from escalade.llm.words import range_hashes, sequence_hashes, text_pieces, word_bounds, word_hashes
 from escalade.session import read_table
 
+#: Differing segments of one key that one task searches; those of larger keys are compared window by window.
+SHARD_SEGMENTS = 500
+
 
 class SuffixAutomaton:
     """All runs of words of the sequences added so far."""
@@ -156,6 +164,25 @@ def _shard_matches(segments: DataFrame, length: int) -> DataFrame:
     return segments.repartition("key").sortWithinPartitions("key", "doc_id").mapInArrow(of_batches, "key long, seg long, at array<long>")
 
 
+def _window_matches(work: Workspace, segments: DataFrame, length: int) -> DataFrame:
+    """The same as ``_shard_matches``, for keys with any number of segments."""
+
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, stop, data, offsets in text_pieces(batch.column(3).cast(pa.string())):
+                starts, ends, first = word_bounds(data, offsets)
+                windows = sequence_hashes(word_hashes(data, starts, ends), length).view(np.int64)
+                text = np.repeat(np.arange(stop - row), np.diff(first))
+                at = np.flatnonzero(text[: len(windows)] == text[length - 1 :]) if len(windows) else np.zeros(0, np.int64)
+                own = [batch.column(i).to_numpy(zero_copy_only=False)[row + text[at]] for i in range(3)]
+                yield pa.record_batch([pa.array(c) for c in (*own, at - first[text[at]], windows[at])], ["key", "seg", "doc_id", "at", "window"])
+
+    windows = work.save(segments.mapInArrow(of_batches, "key long, seg long, doc_id long, at long, window long"))
+    firsts = windows.groupBy("window").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
+    repeated = windows.join(work.save(firsts.select("window", "first_id")), "window").where("doc_id > first_id")
+    return repeated.groupBy("key", "seg").agg(F.sort_array(F.collect_list("at")).alias("at"))
+
+
 def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     """``(doc_id, n_words, n_removed, text)`` per row of ``docs``; ``text`` holds the kept words, joined by one space.
 
@@ -174,7 +201,12 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     work.drop(segments)
     place = F.struct("doc_id", "doc", "start", "stop")
     firsts = work.save(shared.groupBy("key", "seg").agg(F.min(place).alias("first"), F.first("mixed").alias("mixed")).select("key", "seg", "first.*", "mixed"))
-    matches = work.save(_shard_matches(_segment_words(named, firsts.where("mixed").drop("mixed")), length))
+    mixed = firsts.where("mixed").drop("mixed")
+    large = work.save(mixed.groupBy("key").count().where(F.col("count") > SHARD_SEGMENTS).select("key"))
+    matches = _shard_matches(_segment_words(named, mixed.join(large, "key", "left_anti")), length)
+    if not large.isEmpty():
+        matches = matches.unionByName(_window_matches(work, _segment_words(named, mixed.join(large, "key", "left_semi")), length))
+    matches = work.save(matches)
     work.release()
 
     # A segment seen in a smaller document goes whole; in its smallest document, what its shard has matched.

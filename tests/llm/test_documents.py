@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from escalade.llm import passages
 from escalade.llm.decontamination import contaminated_documents
 from escalade.llm.language import fit_language_model, identify_languages
 from escalade.llm.line_dedup import dedup_lines, edits_within
@@ -135,6 +136,25 @@ def test_repeated_windows_go_and_the_rest_stays(spark):
         assert found[i].text == " ".join(w for k, w in enumerate(words) if k not in gone)
 
 
+def test_segments_of_a_common_short_passage_are_dealt_out(spark, monkeypatch):
+    # A made-up passage shorter than a window, in different surroundings; some documents also repeat whole windows.
+    common, around = sentences(40, 1, 40)[0], sentences(41, 60, 60)
+    texts = [f"{a} {common} {b}" for a, b in zip(around[:30], around[30:])]
+    texts += [f"new {texts[i][len(around[i]) // 2 :]} words" for i in range(0, 30, 3)]
+    whole = {r.doc_id: (r.n_removed, r.text) for r in remove_repeated_passages(documents(spark, texts)).collect()}
+    largest, search = [], passages._shard_matches
+
+    def watched(segments, length):
+        largest.append(segments.groupBy("key").count().agg(F.max("count")).first()[0] or 0)
+        return search(segments, length)
+
+    monkeypatch.setattr(passages, "SHARD_SEGMENTS", 5)
+    monkeypatch.setattr(passages, "_shard_matches", watched)
+    dealt = {r.doc_id: (r.n_removed, r.text) for r in remove_repeated_passages(documents(spark, texts)).collect()}
+    assert dealt == whole and largest[0] <= 5
+    assert all(dealt[i][0] == 0 for i in range(30)) and all(dealt[i][0] > 50 for i in range(30, 40))
+
+
 def test_suffix_automaton_finds_exactly_what_was_added():
     import random
 
