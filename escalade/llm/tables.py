@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from escalade.session import run_dir
@@ -100,3 +100,26 @@ def smallest_reached(rows: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         if (top == before).all():
             break
     return top
+
+
+def numbered(work: Workspace, rows: DataFrame, group: str, order: list[str]) -> DataFrame:
+    """``rows`` with ``position``, from 0 in ``order`` within their group, and ``size``, the rows of the group.
+
+    ``rows`` is a written table, as it is read twice.  It is dealt by ranges of group and order,
+    so a group of any size spreads over many tasks; only each group's number of rows per range is summed up.
+    Nulls form a group, and come first in the order.
+    """
+    keys = [group, *order]
+    dealt = work.save(
+        rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+        .withColumn("range_no", F.spark_partition_id())
+        .withColumn("row_no", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)))
+    )
+    runs = dealt.groupBy("range_no", group).agg(F.min("row_no").alias("first_no"), F.count("*").alias("n"))
+    whole = Window.partitionBy(group)
+    runs = runs.select(
+        F.col("range_no").alias("run_range"), F.col(group).alias("run_group"), F.sum("n").over(whole).alias("size"),
+        (F.sum("n").over(whole.orderBy("range_no")) - F.col("n") - F.col("first_no")).alias("shift"),
+    )
+    same = (F.col("range_no") == F.col("run_range")) & F.col(group).eqNullSafe(F.col("run_group"))
+    return dealt.join(runs, same).select(*rows.columns, (F.col("row_no") + F.col("shift")).alias("position"), "size")
