@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import bisect
 import functools
-import itertools
 import os
 import zlib
 from collections import defaultdict
@@ -55,14 +54,21 @@ class WordIds:
         """No words: their sorted keys, where their ids start and how many they are, and all ids in a row."""
         self.keys, self.starts, self.sizes, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, "<u4")
 
-    def _learn(self, keys: np.ndarray, words: list[str]) -> None:
-        found = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        starts = len(self.ids) + np.cumsum(sizes) - sizes
-        self.ids = np.concatenate([self.ids, np.fromiter(itertools.chain.from_iterable(found), "<u4", sizes.sum())])
+    def _learn(self, keys: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        """Tokenise words as one text, a blank after each, and tell by the offsets which ids are whose."""
+        sizes = ends - starts + 1
+        upto = np.cumsum(sizes)
+        text = data[np.minimum(np.repeat(starts - upto + sizes, sizes) + np.arange(sizes.sum()), len(data) - 1)]
+        text[upto - 1] = ord(" ")
+        characters = np.cumsum(text & 0xC0 != 0x80)
+        (found,) = self.tokenizer.encode_batch([text.tobytes().decode()], add_special_tokens=False)
+        begins = np.fromiter((begin for begin, _ in found.offsets), np.int64, len(found))
+        counts = np.bincount(np.searchsorted(characters[upto - 1], begins, "right"), minlength=len(keys))
+        firsts = len(self.ids) + np.cumsum(counts) - counts
+        self.ids = np.concatenate([self.ids, np.array(found.ids, "<u4")])
         keys = np.concatenate([self.keys, keys])
         order = np.argsort(keys, kind="stable")
-        self.keys, self.starts, self.sizes = keys[order], np.concatenate([self.starts, starts])[order], np.concatenate([self.sizes, sizes])[order]
+        self.keys, self.starts, self.sizes = keys[order], np.concatenate([self.starts, firsts])[order], np.concatenate([self.sizes, counts])[order]
 
     def of_texts(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
         """The ids of each text of ``data``, with ``END_ID`` last."""
@@ -71,8 +77,8 @@ class WordIds:
         if len(self.keys) > REMEMBERED_WORDS:
             self._forget()
         new = np.searchsorted(self.keys, keys) == np.searchsorted(self.keys, keys, "right")
-        raw = data.tobytes()
-        self._learn(keys[new], [raw[s:e].decode() for s, e in zip(starts[at[new]].tolist(), ends[at[new]].tolist())])
+        if new.any():
+            self._learn(keys[new], data, starts[at[new]], ends[at[new]])
         own = np.searchsorted(self.keys, keys)[which]
         counts = self.sizes[own]
         upto = np.append(0, np.cumsum(counts))
