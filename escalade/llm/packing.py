@@ -29,17 +29,12 @@ from escalade.session import read_table
 
 #: The id that ends every document.
 END_ID = 0
-#: Distinct words whose ids a task remembers.
-REMEMBERED_WORDS = 500_000
+#: Distinct words whose ids a worker remembers from task to task, about 40 bytes each.
+REMEMBERED_WORDS = 2_000_000
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-@functools.lru_cache(maxsize=2)
-def _tokenizer(definition: str) -> Tokenizer:
-    return Tokenizer.from_str(definition)
-
-
 class WordIds:
     """Token ids of texts, word by word: every distinct word is tokenised once.
 
@@ -87,6 +82,11 @@ class WordIds:
             yield np.append(ids[begin:end], np.array([END_ID], "<u4"))
 
 
+@functools.lru_cache(maxsize=1)
+def _word_ids(definition: str) -> WordIds:
+    return WordIds(Tokenizer.from_str(definition))
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int) -> DataFrame:
     """All documents as pieces of at most ``capacity`` ids; only longer documents are cut.
 
@@ -97,7 +97,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int) -> DataFra
         definition = docs.sparkSession.sparkContext.broadcast(text.read())
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, seen = WordIds(_tokenizer(definition.value)), [0] * (capacity + 1)
+        words, seen = _word_ids(definition.value), [0] * (capacity + 1)
         task = TaskContext.get().partitionId()
         for batch in batches:
             rows, out = [], []
