@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 
 def _col(c: Column | str) -> Column:
@@ -41,8 +41,11 @@ def decimal_number(c: Column | str) -> Column:
 def json_object(text: Column, fields: StructType) -> Column:
     """The fields of a text that holds one JSON object and nothing else; NULL for any other text.
 
-    As the only element of an array, text after the object or a second object shows.
+    The text is read as the first element of an array whose second is a mark made from the text's
+    hash.  Whatever else the text holds, a bracket that closes the array early included, moves the mark or leaves it out.
     """
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(fields), strict)
-    return F.when(F.size(found) == 1, F.get(found, 0))
+    marked = StructType([*fields.fields, StructField("__end", StringType())])
+    mark = F.xxhash64(text).cast("string")
+    found = F.from_json(F.concat(F.lit("["), text, F.lit(',{"__end":"'), mark, F.lit('"}]')), ArrayType(marked), strict)
+    return F.when((F.size(found) == 2) & (F.get(found, 1)["__end"] == mark), F.get(found, 0))

@@ -19,11 +19,9 @@ SQL_DATETIME = "yyyy-MM-dd HH:mm:ss"
 # Month-first activity dates, day-first target-fix dates.
 MONTH_FIRST = "M/d/yyyy"
 DAY_FIRST = "dd/MM/yyyy"
-# ISO-8601 broker event times: optional fraction, then Z or +HH:MM.
-ISO_INSTANT = "yyyy-MM-dd'T'HH:mm:ss[.SSS]XXX"
-# The shape of such a text, with the digits of a fraction left open.
+# ISO-8601 broker event times: an optional fraction of so many digits, then Z or +HH:MM.
 ISO_SHAPE = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.%s)?(Z|[+-]\d\d:\d\d)\z"
-# The same pattern read the old way, with a literal Z and the session zone.
+# The same text read the old way, with a literal Z and the session zone.
 ISO_LITERAL_Z = "yyyy-MM-dd'T'HH:mm:ss[.SSS]'Z'"
 COMPACT_SECONDS = "yyyyMMddHHmmss"
 
@@ -132,19 +130,17 @@ def cleaned_date(c: Column | str) -> Column:
 
 
 def parse_iso_timestamp(c: Column | str, literal_z: bool = False, any_fraction: bool = False) -> Column:
-    """Parse ISO-8601 text with optional milliseconds and a zone into an instant.
+    """Parse ISO-8601 text with a zone, and a fraction of up to three digits if any, into an instant.
 
-    ``any_fraction=True`` also takes fractions of other lengths, to the microsecond.
+    ``any_fraction=True`` also takes longer fractions, to the microsecond.
     Text of any other shape gives NULL.
 
     The zone (``Z`` or ``+HH:MM``) is honoured.  ``literal_z=True`` instead
     treats a trailing ``Z`` as plain text and reads the wall clock in the
     session zone, as older jobs did; the two agree in a UTC session.
     """
-    text = F.when(_col(c).rlike(ISO_SHAPE % (r"\d+" if any_fraction else r"\d{3}")), _col(c))
-    if any_fraction and not literal_z:
-        return text.try_cast("timestamp")
-    return F.try_to_timestamp(text, F.lit(ISO_LITERAL_Z if literal_z else ISO_INSTANT))
+    text = F.when(_col(c).rlike(ISO_SHAPE % (r"\d+" if any_fraction else r"\d{1,3}")), _col(c))
+    return F.try_to_timestamp(text, F.lit(ISO_LITERAL_Z)) if literal_z else text.try_cast("timestamp")
 
 
 def parse_compact_timestamp(c: Column | str) -> Column:

@@ -1,13 +1,6 @@
-"""Stateful ticket streams: keyed state in RocksDB, idempotent keyed tables.
-
-Sink design.  Each micro-batch of an update-mode query carries the new
-value of every key it touched.  ``KeyedTable`` writes that batch into its
-own folder ``batch_id=<n>`` with overwrite semantics, so a batch replayed
-after a failure rewrites the same folder and changes nothing.  Reading the
-table takes, per key, the row of the greatest batch id: an upsert without
-a table format.  Writes cost the batch, not the table; reads merge all
-batches with one pre-aggregated shuffle, so their cost grows with the
-number of batches kept (a table format with MERGE would also compact).
+"""Stateful ticket streams: keyed state in RocksDB, written to the tables of ``streaming.tables``.
+
+Each micro-batch of an update-mode query carries the new value of every key it touched.
 """
 
 from __future__ import annotations
@@ -15,13 +8,13 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from escalade.session import scoped_conf
 from escalade.streaming.broker import RECORD_ID, decode_ticket_events, quarantine
+from escalade.streaming.tables import AppendTable, KeyedTable, empty_table
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # Settings applied when a stateful query starts; the provider is then
@@ -30,62 +23,6 @@ STATE_CONF = {
     "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_BATCH = "batch_id"
-
-
-def _batches(spark: SparkSession, path: str) -> DataFrame | None:
-    """All batch folders of a table, or None when no batch has been written yet."""
-    reader = spark.read.option("basePath", path)
-    try:
-        return reader.parquet(f"{path}/{_BATCH}=*")
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return None
-        raise
-
-
-def _empty(spark: SparkSession, schema: StructType | None) -> DataFrame:
-    if schema is None:
-        raise ValueError("the table has no batches yet and no schema was given")
-    return spark.createDataFrame([], schema)
-
-
-class KeyedTable:
-    """A Parquet table of per-batch folders read as one row per key (latest batch wins)."""
-
-    def __init__(self, path: str, keys: Sequence[str]):
-        self.path = path.rstrip("/")
-        self.keys = list(keys)
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/{_BATCH}={batch_id}")
-
-    def read(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
-        """The current row of every key; an empty table with ``schema`` before the first batch."""
-        raw = _batches(spark, self.path)
-        if raw is None:
-            return _empty(spark, schema)
-        cols = [c for c in raw.columns if c != _BATCH]
-        value_cols = [c for c in cols if c not in self.keys]
-        latest = raw.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*[F.col(c) for c in value_cols]), F.col(_BATCH)).alias("__v")
-        )
-        return latest.select(*[F.col(k) for k in self.keys], *[F.col(f"__v.{c}").alias(c) for c in value_cols]).select(*cols)
-
-
-class AppendTable:
-    """A Parquet table of per-batch folders whose batches are simply unioned."""
-
-    def __init__(self, path: str):
-        self.path = path.rstrip("/")
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/{_BATCH}={batch_id}")
-
-    def read(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
-        """All rows of all batches; an empty table with ``schema`` before the first batch."""
-        raw = _batches(spark, self.path)
-        return _empty(spark, schema) if raw is None else raw.drop(_BATCH)
 
 
 def run_to_end(
@@ -295,4 +232,4 @@ def run_group_backlog(records: DataFrame, checkpoint: str, state_path: str, resu
     try:
         return spark.read.parquet(result).select("group", "open_requests", "requests")
     except AnalysisException:
-        return group_backlog(_empty(spark, stream.schema))
+        return group_backlog(empty_table(spark, stream.schema))

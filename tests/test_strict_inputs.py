@@ -21,6 +21,10 @@ VALUES = [
     (b'{"sr_num": "1-1"} trailing', False),
     (b'{"sr_num": "1-1"}, {"sr_num": "1-2"}', False),
     (b'{"sr_num": "1-1"', False),
+    (b'{"sr_num": "1-1"}] trailing', False),
+    (b'{"sr_num": "1-1"}, {"sr_num": "1-2"}] trailing', False),
+    (b'{"sr_num": "1-1"}, 5', False),
+    (b'{"sr_num": ["1-1"]}', True),
     (b'\xff\xfe{"sr_num": "1-1"}', False),
     (b'[{"sr_num": "1-1"}]', False),
     (b'5', False),
@@ -43,6 +47,9 @@ def test_only_single_json_objects_are_good(spark):
     [
         ("1970-01-01T00:00:01Z", False, 1_000_000),
         ("1970-01-01T00:00:01.250Z", False, 1_250_000),
+        ("1970-01-01T00:00:01.5Z", False, 1_500_000),
+        ("1970-01-01T00:00:01.25-01:00", False, 3_601_250_000),
+        ("1970-01-01T00:00:01.Z", False, None),
         ("1970-01-01T00:00:01.250001Z", True, 1_250_001),
         ("1970-01-01T02:00:01.5+02:00", True, 1_500_000),
         ("1970-01-01T00:00:01.250001Z", False, None),
