@@ -6,15 +6,16 @@ Both readers produce one schema, ``SIGNAL_COLUMNS``:
 * ``text_log_signals`` reads driver log lines ``[yy/MM/dd HH:mm:ss ]LEVEL
   Component: message`` with case-sensitive patterns (overridable);
 * ``event_log_signals`` reads Spark's JSON event logs (one listener event
-  per line) and derives the same kinds from stage, task, SQL-plan,
-  executor-metric and application events.
+  per line) and derives stage attempts, task failures, join strategies,
+  driver memory and run times; ``event_log_plan_signals`` derives the other kinds,
+  which need a plan's text or all tasks of a stage.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -191,3 +192,67 @@ def event_log_signals(events: DataFrame) -> DataFrame:
         value.alias("value"),
         F.col("s.detail").alias("detail"),
     )
+
+
+PLAN_SCHEMA = StructType([
+    _field("Event", StringType()),
+    _field("App Name", StringType()),
+    _field("executionId", LongType()),
+    _field("physicalPlanDescription", StringType()),
+    _field("Stage ID", LongType()),
+    _field("Stage Attempt ID", LongType()),
+    _field("Task Metrics", StructType([_field("Shuffle Write Metrics", StructType([_field("Shuffle Bytes Written", LongType())]))])),
+])
+
+# What a hashpartitioning(...) holds, with brackets inside it up to three deep.
+_HASH_PARTITIONING = r"hashpartitioning\(((?:[^()]++|\((?:[^()]++|\((?:[^()]++|\([^()]*+\))*+\))*+\))*+)\)"
+_EXCHANGE = "BroadcastExchange"
+
+
+def event_log_plan_signals(events: DataFrame, skew_mb: float = 256, skew_ratio: float = 5) -> DataFrame:
+    """Shuffle partition counts, broadcasts and skew from ``app_id, line_no, event`` rows.
+
+    A plan's shuffles are numbered in the order of its text.  A broadcast is reported when
+    a plan of an execution has more of them than every earlier one, as re-planning writes
+    the same plan again and again.  A stage attempt is skewed when its largest task wrote more than
+    ``skew_mb`` and more than ``skew_ratio`` times its median task.  Repeated lines count once.
+    """
+    parsed = events.select("app_id", "line_no", json_object(F.col("event"), PLAN_SCHEMA).alias("e"))
+    event, plan = F.col("e.Event"), F.col("e.physicalPlanDescription")
+    apps = parsed.where(event == "SparkListenerApplicationStart").groupBy("app_id").agg(F.min_by("e.`App Name`", "line_no").alias("pipeline"))
+
+    contents = F.regexp_extract_all(plan, F.lit(_HASH_PARTITIONING), 1)
+    widths = F.transform(contents, lambda inside: F.regexp_extract(inside, r",\s*(\d+)\s*$", 1).try_cast("double"))
+    plans = (
+        parsed.where(event.endswith("SQLExecutionStart") | event.endswith("SQLAdaptiveExecutionUpdate"))
+        .select(
+            "app_id", "line_no", F.concat(F.lit("execution "), F.col("e.executionId").cast("string")).alias("subject"),
+            F.filter(widths, lambda width: width.isNotNull()).alias("widths"),
+            ((F.length(plan) - F.length(F.replace(plan, F.lit(_EXCHANGE), F.lit("")))) / len(_EXCHANGE)).alias("broadcasts"),
+        )
+        .where("subject is not null")
+        .dropDuplicates(["app_id", "line_no"])
+    )
+    shuffles = plans.select("app_id", "line_no", "subject", F.posexplode("widths").alias("k", "value")).select(
+        "app_id", "line_no", F.lit("shuffle_partitions").alias("kind"), F.concat("subject", F.lit(" shuffle "), F.col("k").cast("string")).alias("subject"), "value"
+    )
+    earlier = Window.partitionBy("app_id", "subject").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    more = F.col("broadcasts") - F.coalesce(F.max("broadcasts").over(earlier), F.lit(0))
+    broadcasts = plans.select("app_id", "line_no", F.lit("broadcast").alias("kind"), "subject", more.alias("value")).where("value > 0")
+
+    written = F.col("e.`Task Metrics`.`Shuffle Write Metrics`.`Shuffle Bytes Written`")
+    tasks = (
+        parsed.where((event == "SparkListenerTaskEnd") & written.isNotNull() & F.col("e.`Stage ID`").isNotNull())
+        .select("app_id", "line_no", F.col("e.`Stage ID`").alias("stage"), F.col("e.`Stage Attempt ID`").alias("attempt"), written.alias("written"))
+        .dropDuplicates(["app_id", "line_no"])
+    )
+    attempts = tasks.groupBy("app_id", "stage", "attempt").agg(
+        F.max(F.struct("written", (-F.col("line_no")).alias("at"))).alias("most"), F.median("written").alias("typical")
+    )
+    size = F.col("most.written") / 2**20
+    skew = attempts.where((size > skew_mb) & (F.col("most.written") > skew_ratio * F.col("typical"))).select(
+        "app_id", (-F.col("most.at")).alias("line_no"), F.lit("skew").alias("kind"), F.concat(F.lit("stage "), F.col("stage").cast("string")).alias("subject"), size.alias("value")
+    )
+    return shuffles.unionByName(broadcasts).unionByName(skew).join(apps, "app_id", "left").select(
+        "pipeline", F.col("app_id").alias("run_id"), F.col("line_no").alias("seq"), "kind", "subject", "value"
+    )

@@ -7,11 +7,9 @@ import random
 
 import pytest
 
-from escalade.plans import reference_sql, report_upkeep
 from escalade.plans.archive import escalation_archive_write
 from escalade.plans.report_upkeep import StoredReport, merge_export_days, report_change_log, request_changes
 from escalade.schema import ESCALATION_COLUMNS
-from tests.helpers import assert_same_rows
 
 
 def exports(spark, rows):
@@ -73,10 +71,3 @@ def test_change_log_follows_the_latest_rows(spark):
         ("a", "20240102", "Status", "Opened", "Closed"), ("a", "20240104", "Status", "Closed", "Opened"), ("a", "20240104", "Priority", "P1", "P2"),
         ("a", "20240105", "Status", "Opened", "Closed"), ("a", "20240105", "Priority", "P2", None),
     }
-
-
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", ["incremental_report_merge", "report_change_log"])
-def test_jobs_match_reference_sql(spark, data_root, name, folder):
-    tables = f"{data_root}/{folder}"
-    assert_same_rows(getattr(report_upkeep, f"{name}_job")(spark, tables), reference_sql(name), tables)

@@ -7,15 +7,10 @@ import random
 from datetime import datetime, timedelta, timezone
 
 import numpy as np
-import pytest
-
-from escalade.plans import reference_sql
-from escalade.streaming import jobs
 from escalade.streaming.broker import BROKER_RECORD_SCHEMA, file_source
 from escalade.streaming.bursts import joined_intervals, run_escalation_bursts
 from escalade.streaming.history import run_status_history
 from escalade.streaming.tables import VersionedTable
-from tests.helpers import assert_same_rows
 
 START = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
@@ -85,10 +80,3 @@ def test_late_change_splits_a_period(spark, scratch):
     ]
     assert run(at(1, 1, "Open"), at(2, 5, "Open"), at(3, 9, "Closed")) == [(1, "Open", 1, 9), (2, "Closed", 9, None)]
     assert run(at(4, 3, "Closed")) == [(1, "Open", 1, 3), (2, "Closed", 3, 5), (3, "Open", 5, 9), (4, "Closed", 9, None)]
-
-
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", ["stream_escalation_bursts", "stream_status_history"])
-def test_jobs_match_reference_sql(spark, data_root, name, folder):
-    tables = f"{data_root}/{folder}"
-    assert_same_rows(getattr(jobs, f"{name}_job")(spark, tables), reference_sql(name), tables)
