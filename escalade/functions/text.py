@@ -11,21 +11,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def string_replace(c: Column | str, search: str, by: str) -> Column:
-    """Replace every literal occurrence of ``search`` (not a pattern)."""
-    return F.replace(_col(c), F.lit(search), F.lit(by))
-
-
-def string_concat(*cols: Column | str) -> Column:
-    """Concatenate values as text; NULL if any part is NULL."""
-    return F.concat(*[_col(c).cast("string") for c in cols])
-
-
-def split_element(c: Column | str, pattern: str, index: int) -> Column:
-    """Split on a regular expression and take the 0-based element (NULL if absent)."""
-    return F.get(F.split(_col(c), pattern), index)
-
-
 def unsalt_key(c: Column | str, dtype: str | None = None) -> Column:
     """Recover a key from ``key_salt`` text by removing only the last ``_digits``."""
     key = F.regexp_replace(_col(c), r"_\d+$", "")

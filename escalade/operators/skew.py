@@ -26,8 +26,8 @@ SALTABLE_JOINS = {"inner", "left", "left_outer", "leftouter", "left_semi", "semi
                   "left_anti", "anti", "leftanti"}
 JOIN_STRATEGIES = {"broadcast": "broadcast", "merge": "merge", "sort_merge": "merge",
                    "shuffle_hash": "shuffle_hash"}
-# Largest dimension side a caller may pin to a broadcast join, in rows.
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+# Largest dimension side a caller may pin to a broadcast join.
+MAX_BROADCAST_BYTES = 256 << 20
 _SALT = "__salt"
 
 
@@ -57,13 +57,6 @@ def salt_column(df: DataFrame, buckets: int, seed: int = 42, by: Sequence[str] |
     return F.pmod(F.xxhash64(F.lit(seed), *_hashable(df, by)), F.lit(buckets)).cast("int")
 
 
-def salt_keys(
-    df: DataFrame, buckets: int, seed: int = 42, by: Sequence[str] | None = None, salt_col: str = "salt"
-) -> DataFrame:
-    """Give every row a salt bucket; identical rows get the same bucket."""
-    return df.withColumn(salt_col, salt_column(df, buckets, seed, by))
-
-
 def random_bucket(buckets: int, seed: int) -> Column:
     """Seeded uniform integer ``0..buckets-1``; values change with the data layout."""
     if buckets < 1:
@@ -313,9 +306,19 @@ def salted_aggregate(
     return partial.groupBy(*key_cols).agg(*second)
 
 
-def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def measured_bytes(df: DataFrame) -> int:
+    """About how much memory the values of ``df`` take, from one pass over them."""
+    fixed = {"boolean": 1, "tinyint": 1, "smallint": 2, "int": 4, "float": 4}
+    sizes = []
+    for name, kind in df.dtypes:
+        column = F.col(f"`{name}`")
+        if kind in ("string", "binary"):
+            sizes.append(F.coalesce(F.octet_length(column), F.lit(0)) + 16)
+        elif kind.startswith(("array", "map", "struct")):
+            sizes.append(F.coalesce(F.octet_length(F.to_json(F.struct(column))), F.lit(0)))
+        else:
+            sizes.append(F.lit(fixed.get(kind, 8)))
+    return df.select(reduce(lambda a, b: a + b, sizes, F.lit(8)).cast("long").alias("n")).agg(F.sum("n")).first()[0] or 0
 
 
 def pinned_join(
@@ -324,22 +327,20 @@ def pinned_join(
     keys,
     how: str = "inner",
     strategy: str = "merge",
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Join with a caller-chosen strategy: ``broadcast``, ``merge`` or ``shuffle_hash``.
 
     The hint goes on the right side.  A broadcast is only pinned after the
-    right side is checked to hold at most ``max_broadcast_rows`` rows;
+    right side is measured to hold at most ``max_broadcast_bytes``;
     beyond that the call fails and names the other strategies, which any
     size survives.  The rows never depend on the strategy.
     """
     if strategy not in JOIN_STRATEGIES:
         raise ValueError(f"unknown join strategy {strategy!r}")
     hint = JOIN_STRATEGIES[strategy]
-    if hint == "broadcast" and not fits_broadcast(right, max_broadcast_rows):
-        raise ValueError(
-            f"the right side has more than {max_broadcast_rows} rows, too many to broadcast; use 'merge' or 'shuffle_hash'"
-        )
+    if hint == "broadcast" and (size := measured_bytes(right)) > max_broadcast_bytes:
+        raise ValueError(f"the right side has {size} bytes, too many to broadcast; use 'merge' or 'shuffle_hash'")
     pairs = _pairs(keys)
     aligned = _align_dim_keys(right, pairs)
     return left.join(aligned.hint(hint), [lk for lk, _ in pairs], how)

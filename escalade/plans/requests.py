@@ -192,9 +192,3 @@ def note_modified_times_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return notes.select(
         "_id", "Last_Modified", parse_compact_timestamp(F.col("Last_Modified")).alias("modified_at")
     )
-
-
-def all_escalation_columns(df: DataFrame) -> DataFrame:
-    """Project to the 48 export columns in export order."""
-    return df.select(*ESCALATION_COLUMNS)
-

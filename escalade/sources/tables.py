@@ -1,23 +1,10 @@
-"""Parquet tables, small literal tables and table writes."""
+"""Table writes."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-
-
-def parquet_scan(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Read Parquet; filters and column selections reach the scan."""
-    paths = [path] if isinstance(path, str) else list(path)
-    return spark.read.parquet(*paths)
-
-
-def inline_table(
-    spark: SparkSession, rows: Iterable[Sequence], columns: Sequence[str] | str
-) -> DataFrame:
-    """A small named-column table from literal rows (a lookup or a test input)."""
-    return spark.createDataFrame(list(rows), columns)
+from pyspark.sql import DataFrame
 
 
 def table_write(

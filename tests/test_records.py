@@ -70,15 +70,14 @@ def test_fill_defaults_keeps_empty_values(spark):
 
 
 def test_constant_spec():
-    assert parse_constant_spec("ipValue|0,newcol|''") == [("ipValue", "0"), ("newcol", "")]
+    assert parse_constant_spec("origin|export, ,checked|''") == [("origin", "export"), ("checked", "")]
     with pytest.raises(ValueError):
         parse_constant_spec("broken")
 
 
 def test_constant_columns(spark):
-    df = spark.createDataFrame([(1, "tomato", 450)], "ID int, NAME string, SAL int")
-    row = add_constant_columns(df, "ipValue|0,newcol|''").collect()[0]
-    assert (row.ipValue, row.newcol) == ("0", "")
+    rows = add_constant_columns(spark.range(2), "origin|export,checked|''").collect()
+    assert [tuple(r) for r in rows] == [(0, "export", ""), (1, "export", "")]
 
 
 def test_left_enrich_repeats_and_keeps(spark):

@@ -23,22 +23,10 @@ from escalade.operators.skew import (
     salted_join,
 )
 
-FACT = [(1, "a"), (2, "b"), (1, "c"), (1, "x"), (1, "y"), (1, "g"), (1, "k"), (1, "u"), (1, "n")]
-DIM = [(1, 10), (2, 30), (3, 40)]
-
-
 def rows(df):
     return collections.Counter(tuple(r) for r in df.collect())
 
 
-def test_salted_left_join_equals_plain(spark):
-    fact = spark.createDataFrame(FACT, "ID int, NAME string")
-    dim = spark.createDataFrame(DIM, "ID int, SALARY int")
-    salted = salted_join(fact, dim, "ID", buckets=19, how="left").select("ID", "SALARY")
-    assert rows(salted) == collections.Counter({(1, 10): 8, (2, 30): 1})
-    assert dict(salted.dtypes)["ID"] == "int"
-
-
 @settings(max_examples=6, deadline=None)
 @given(
     facts=st.lists(st.tuples(st.sampled_from(["k1", "k2", "a_b", None]), st.integers(0, 3)), max_size=30),
@@ -55,10 +43,9 @@ def test_salted_joins_equal_plain_joins(spark, facts, dims, buckets, how):
 
 
 def test_salted_join_rejects_outer_joins(spark):
-    fact = spark.createDataFrame(FACT, "ID int, NAME string")
-    dim = spark.createDataFrame(DIM, "ID int, SALARY int")
+    requests = spark.range(3).withColumnRenamed("id", "request")
     with pytest.raises(ValueError):
-        salted_join(fact, dim, "ID", 4, how="full")
+        salted_join(requests, requests, "request", 4, how="full")
 
 
 def test_existing_salt_column_and_two_column_keys(spark):
@@ -94,7 +81,7 @@ def test_random_bucket_is_uniform(spark):
 
 
 def test_replicate_dimension(spark):
-    df = spark.createDataFrame(DIM, "ID int, SALARY int")
+    df = spark.range(3)
     assert replicate_dimension(df, 4).count() == 12
 
 

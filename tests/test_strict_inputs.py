@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from escalade.functions.text import decimal_number
 from escalade.functions.timestamps import parse_iso_timestamp
-from escalade.operators.skew import hot_key_counts, pinned_join
+from escalade.operators.skew import hot_key_counts, measured_bytes, pinned_join
 from escalade.plans.predictors import request_labels
 from escalade.streaming.broker import BROKER_RECORD_SCHEMA, decode_ticket_events, quarantine
 
@@ -74,9 +74,12 @@ def test_equally_frequent_causes_take_the_smallest_text(spark):
 
 
 def test_too_large_broadcast_is_refused_by_name(spark):
-    left = right = spark.range(10).withColumnRenamed("id", "k")
+    left = spark.range(3).withColumnRenamed("id", "k")
+    right = left.withColumn("text", F.repeat(F.lit("é"), 5000)).withColumn("more", F.array(F.lit(None), F.lit("x")))
+    assert 30_000 < measured_bytes(right) < 31_000
     with pytest.raises(ValueError, match="merge"):
-        pinned_join(left, right, "k", strategy="broadcast", max_broadcast_rows=5)
+        pinned_join(left, right, "k", strategy="broadcast", max_broadcast_bytes=30_000)
+    assert pinned_join(left, right, "k", strategy="broadcast").count() == 3
 
 
 def test_any_share_defines_hot_keys(spark):
