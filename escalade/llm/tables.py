@@ -25,7 +25,7 @@ class Workspace:
     def save(self, df: DataFrame) -> DataFrame:
         """Write ``df`` as a new table and return it as read back."""
         path = f"{self.path}/{len(self._made)}"
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
         out = self.spark.read.schema(df.schema).parquet(path)
         self._made[len(self._made)] = path
         out._table_path = path
