@@ -17,15 +17,16 @@ class Workspace:
     later step reads.
     """
 
-    def __init__(self, spark: SparkSession, purpose: str):
+    def __init__(self, spark: SparkSession, purpose: str, compression: str = "snappy"):
         self.spark = spark
+        self.compression = compression
         self.path = run_dir(spark, purpose)
         self._made: dict[int, str] = {}
 
     def save(self, df: DataFrame) -> DataFrame:
         """Write ``df`` as a new table and return it as read back."""
         path = f"{self.path}/{len(self._made)}"
-        df.write.option("compression", "zstd").parquet(path)
+        df.write.option("compression", self.compression).parquet(path)
         out = self.spark.read.schema(df.schema).parquet(path)
         self._made[len(self._made)] = path
         out._table_path = path
