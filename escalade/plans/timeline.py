@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from escalade.functions.timestamps import parse_compact_timestamp, strip_backslashes, utc_timestamp
@@ -11,7 +11,10 @@ from escalade.session import read_table
 from escalade.streaming.broker import RECORD_ID, decode_ticket_events
 from escalade.streaming.history import status_changes
 
-ESCALATED_AT = utc_timestamp(strip_backslashes("Date_Time_of_Escalation"))
+
+def escalated_at() -> Column:
+    """The escalation time of an export row as a UTC instant."""
+    return utc_timestamp(strip_backslashes("Date_Time_of_Escalation"))
 
 
 def status_at_escalation(history: DataFrame, records: DataFrame) -> DataFrame:
@@ -25,7 +28,7 @@ def status_at_escalation(history: DataFrame, records: DataFrame) -> DataFrame:
         "sr_num", F.col("event_time").alias("at"), F.lit(0).alias("side"), F.col("offset").alias("o"), F.col("partition").alias("p"), F.col("topic").alias("t"),
         F.struct("status", F.col("event_time").alias("since")).alias("state"),
     )
-    rows = history.select(F.col("SR_Num").alias("sr_num"), "source_path", ESCALATED_AT.alias("at"))
+    rows = history.select(F.col("SR_Num").alias("sr_num"), "source_path", escalated_at().alias("at"))
     placeable = F.col("sr_num").isNotNull() & F.col("at").isNotNull()
     spread = F.xxhash64(F.monotonically_increasing_id())
     both = rows.where(placeable).select("sr_num", "source_path", "at", F.lit(1).alias("side"), spread.alias("o")).unionByName(changes, allowMissingColumns=True)
@@ -42,7 +45,7 @@ def request_timeline(history: DataFrame, notes: DataFrame, records: DataFrame) -
 
     Events at the same time share a position.  Repeated export rows and redelivered records are one event.
     """
-    exported = history.select("SR_Num", "Status", ESCALATED_AT.alias("at")).distinct()
+    exported = history.select("SR_Num", "Status", escalated_at().alias("at")).distinct()
     events = decode_ticket_events(records).dropDuplicates(list(RECORD_ID))
     detail = F.coalesce("status", "group", F.col("minutes").cast("string"), F.col("severity").cast("string"))
     event = lambda request, at, source, kind, detail: [
