@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter
+
 import pytest
 
 from escalade.llm import passages
@@ -217,6 +220,31 @@ def test_model_beats_single_words_on_unseen_text(spark):
     assert (unseen.n_tokens, unseen.n_known) == (2, 1)
 
 
+def test_scores_use_every_ngram_of_the_training_texts(spark):
+    """Against a plain model; n-grams that occur once in a large training set count too."""
+    texts = sentences(13, 120, 60) + ["Rare words stand here once", "rare words stand", "once here stand words rare"] + ODD
+    trained = {i for i in range(len(texts)) if i < 100 or i == 120}
+    split = [(text or "").lower().split() + [None] for text in texts]
+    seen = Counter(tuple(split[i][at : at + n]) for i in trained for n in (1, 2, 3) for at in range(len(split[i]) - n + 1))
+    total, kinds = (sum(f(n) for gram, n in seen.items() if len(gram) == 1) for f in (int, bool))
+
+    def chance(context, word):
+        if not context:
+            return (seen[word,] + 0.5) / (total + 0.5 * (kinds + 1))
+        lower = chance(context[1:], word)
+        if not (times := seen[context]):
+            return lower
+        left = 0.8 * times**-0.25
+        return (1 - left) * seen[(*context, word)] / times + left * lower
+
+    rows = {r.doc_id: r for r in score_documents(documents(spark, texts), F.col("doc_id").isin(*trained)).collect()}
+    for i, words in enumerate(split):
+        assert rows[i].score == pytest.approx(sum(math.log10(chance(tuple(words[max(0, at - 2) : at]), w)) for at, w in enumerate(words)))
+        assert rows[i].base_score == pytest.approx(sum(math.log10(chance((), w)) for w in words))
+        assert (rows[i].n_tokens, rows[i].n_known, rows[i].train_tokens) == (len(words), sum(seen[w,] > 0 for w in words), total)
+    assert rows[121].score > rows[121].base_score + 3
+
+
 def test_edits_of_long_lines_are_counted_up_to_the_allowance(spark):
     long = "word " * 500
     rows = [("abcd", "abxd", 1, True), ("abcd", "abxd", 0, False), (long, long[:-1] + "x", 1, True), (long, "x" + long[1:-1] + "x", 1, False)]
