@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from escalade.operators.signals import text_log_signals
 from escalade.operators.skew import hot_key_salted_join
-from escalade.session import read_table
+from escalade.session import read_table, run_dir
 
 _SEED = 20240101
 
@@ -158,15 +158,20 @@ def root_cause_classifier(
     by ``1 / rows of its request``, so a request with many re-exports does
     not outweigh the rest; hot requests are salted in the label join.
     Every request is then predicted by the most frequent row prediction.
+    The training examples are kept as a table in the shared folder.
     """
     text = F.concat_ws(" ", *[F.coalesce(F.col(c), F.lit("")) for c in TEXT_COLUMNS])
     rows = history.where(F.col("SR_Num").isNotNull()).select("SR_Num", text.alias("text"))
     per_request = rows.groupBy("SR_Num").agg(F.count(F.lit(1)).alias("request_rows"))
     labels = request_labels(notes).join(per_request, "SR_Num", "inner")
     labelled = hot_key_salted_join(rows, labels, "SR_Num", how="inner")
-    train = labelled.where(in_training(F.col("SR_Num"), holdout)).withColumn(
-        "weight", F.lit(1.0) / F.col("request_rows")
+    examples = labelled.where(in_training(F.col("SR_Num"), holdout)).select(
+        "text", "root_cause", (F.lit(1.0) / F.col("request_rows")).alias("weight")
     )
+    # Every step of the training reads the examples, so they are joined and written once.
+    folder = f"{run_dir(history.sparkSession, 'root-cause-examples')}/examples"
+    examples.write.option("compression", "zstd").parquet(folder)
+    train = history.sparkSession.read.schema(examples.schema).parquet(folder)
     if train.limit(1).count() == 0:
         raise ValueError("no labelled request falls in the training part")
     indexer = StringIndexer(inputCol="root_cause", outputCol="label", handleInvalid="skip").fit(train)

@@ -36,6 +36,24 @@ def test_root_cause_classifier_learns_from_text(spark):
     assert held.count() > 30 and acc > 0.9
 
 
+def test_training_examples_are_joined_once(spark):
+    """Texts are read for the examples and for the predictions, not again for every step of the training."""
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        read.add(1)
+        return text
+
+    # Made-up escalation text.
+    rows = [(f"1-{i}", "router latency" if i % 2 else "disk full") for i in range(200)]
+    history = spark.createDataFrame(rows, "SR_Num string, Summary string").withColumn("Summary", counted("Summary"))
+    history = history.select(*[F.col(c) if c in history.columns else F.lit(None).cast("string").alias(c) for c in ESCALATION_COLUMNS])
+    notes = spark.createDataFrame([(f"1-{i}", "Network" if i % 2 else "Capacity") for i in range(200)], "SR_Num string, Root_Cause string")
+    assert len(root_cause_classifier(history, notes, num_features=1 << 8).collect()) == 200
+    assert read.value <= 2 * len(rows)
+
+
 def test_slow_run_predictor_learns_from_early_lines(spark):
     rng = random.Random(3)
     lines = []
