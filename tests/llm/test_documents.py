@@ -10,7 +10,7 @@ import pytest
 from escalade.llm import passages
 from escalade.llm.decontamination import contaminated_documents
 from escalade.llm.language import fit_language_model, identify_languages
-from escalade.llm.line_dedup import dedup_lines, edits_within
+from escalade.llm.line_dedup import _blocks, dedup_lines, edits_within
 from escalade.llm.mixing import mix
 from escalade.llm.passages import SuffixAutomaton, remove_repeated_passages
 from escalade.llm.scoring import score_documents
@@ -108,6 +108,12 @@ def test_lines_with_replaced_words_go(spark):
     assert not any(found[i] for i in range(len(lines)))
 
 
+def test_lines_are_shuffled_as_text_not_as_picks(spark):
+    lines = spark.createDataFrame([(1, 7, "one two")], "node long, chars int, line string")
+    plan = _blocks(lines, 0.8)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(node") == 1 and "REPARTITION_BY_COL" in plan
+
+
 def test_contained_items_match_brute_force(spark):
     items = sentences(5, 20, 30) + ["two words", None, "", "  "]
     filler = sentences(6, 10, 300)
