@@ -10,7 +10,7 @@ import pytest
 from escalade.llm import passages
 from escalade.llm.decontamination import contaminated_documents
 from escalade.llm.language import fit_language_model, identify_languages
-from escalade.llm.line_dedup import _blocks, dedup_lines, edits_within
+from escalade.llm.line_dedup import _blocks, block_plan, dedup_lines, edits_within, picks_of_blocks, replaced_letters
 from escalade.llm.mixing import mix
 from escalade.llm.passages import SuffixAutomaton, remove_repeated_passages
 from escalade.llm.scoring import score_documents
@@ -114,6 +114,25 @@ def test_lines_are_shuffled_as_text_not_as_picks(spark):
     assert plan.count("Exchange hashpartitioning(node") == 1 and "REPARTITION_BY_COL" in plan
 
 
+def test_blocks_of_large_corpora_share_few_picks():
+    import random
+
+    draw = random.Random(8)
+    for lines in (10**3, 10**7, 10**9):
+        blocks = picks_of_blocks(*block_plan(lines, 0.8))
+        assert max(map(max, blocks)) < 96 and len(set(map(frozenset, blocks))) == len(blocks)
+        # Two lines of similarity 0.8 have a pick in common with probability 2/3.
+        common = [[draw.random() < 2 / 3 for _ in range(96)] for _ in range(2000)]
+        assert sum(any(all(picks[p] for p in block) for block in blocks) for picks in common) >= 0.985 * len(common)
+
+
+def test_replacing_words_never_takes_fewer_edits_than_needed(spark):
+    pairs = [("one two three", "one six three"), ("a b", "a b c"), ("a", "a"), ("b a b a", "a b a b"), ("some words here", "words here")]
+    rows = spark.createDataFrame(pairs, "a string, b string").select("a", "b", replaced_letters(F.col("a"), F.col("b")).alias("n")).collect()
+    assert all(r.n >= edits(r.a, r.b) for r in rows)
+    assert {(r.a, r.b): r.n for r in rows}[pairs[0]] <= 4 and {(r.a, r.b): r.n for r in rows}[pairs[2]] == 0
+
+
 def test_contained_items_match_brute_force(spark):
     items = sentences(5, 20, 30) + ["two words", None, "", "  "]
     filler = sentences(6, 10, 300)
